@@ -16,9 +16,37 @@ REPORTS = [
     "net_revenue_by_year",
 ]
 
+DERIVED = [
+    "bed_admissions_matrix",
+    "bed_discharges_matrix",
+    "diagnosis_test_points",
+    "billing_for_year",
+    "workload_for_years",
+    "diagnosis_share_of_top",
+    "bed_flow_segments",
+    "seasonal_segments",
+    "workload_segments",
+    "coverage_series",
+    "timeliness_series",
+    "lab_demand_series",
+    "admission_month_extremes",
+    "stay_extremes",
+    "billing_extremes_by_year",
+    "test_volume_extremes",
+    "recovery_extremes",
+    "bed_type_totals",
+    "season_totals",
+    "coverage_totals",
+    "revenue_totals",
+    "diagnosis_scorecard",
+    "doctor_scorecard",
+    "monthly_kpis",
+    "yearly_kpis",
+]
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", REPORTS + DERIVED)
 def test_report_matches_sql(spark, data_dir, name, scale):
     tables = f"{data_dir}/{scale}"
     df = getattr(jobs, name)(spark, tables)

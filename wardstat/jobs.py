@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import reports
+from wardstat.plans import charts, findings, reports, scorecards
 from wardstat.sources.tables import read_encounters
 
 
@@ -86,3 +86,107 @@ def doctor_recovery_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.net_revenue_by_year(_enc(spark, tables_dir))
+
+
+def bed_admissions_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.bed_admissions_matrix(_enc(spark, tables_dir))
+
+
+def bed_discharges_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.bed_discharges_matrix(_enc(spark, tables_dir))
+
+
+def diagnosis_test_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.diagnosis_test_points(_enc(spark, tables_dir))
+
+
+def billing_for_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.billing_for_year(_enc(spark, tables_dir))
+
+
+def workload_for_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.workload_for_years(_enc(spark, tables_dir))
+
+
+def diagnosis_share_of_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.diagnosis_share_of_top(_enc(spark, tables_dir))
+
+
+def bed_flow_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.bed_flow_segments(_enc(spark, tables_dir))
+
+
+def seasonal_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.seasonal_segments(_enc(spark, tables_dir))
+
+
+def workload_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.workload_segments(_enc(spark, tables_dir))
+
+
+def coverage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.coverage_series(_enc(spark, tables_dir))
+
+
+def timeliness_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.timeliness_series(_enc(spark, tables_dir))
+
+
+def lab_demand_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.lab_demand_series(_enc(spark, tables_dir))
+
+
+def admission_month_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.admission_month_extremes(_enc(spark, tables_dir))
+
+
+def stay_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.stay_extremes(_enc(spark, tables_dir))
+
+
+def billing_extremes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.billing_extremes_by_year(_enc(spark, tables_dir))
+
+
+def test_volume_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.test_volume_extremes(_enc(spark, tables_dir))
+
+
+def recovery_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.recovery_extremes(_enc(spark, tables_dir))
+
+
+def bed_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.bed_type_totals(_enc(spark, tables_dir))
+
+
+def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.season_totals(_enc(spark, tables_dir))
+
+
+def coverage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.coverage_totals(_enc(spark, tables_dir))
+
+
+def revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.revenue_totals(_enc(spark, tables_dir))
+
+
+def diagnosis_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecards.diagnosis_scorecard(_enc(spark, tables_dir))
+
+
+def doctor_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecards.doctor_scorecard(_enc(spark, tables_dir))
+
+
+def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecards.monthly_kpis(_enc(spark, tables_dir))
+
+
+def yearly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecards.yearly_kpis(_enc(spark, tables_dir))
+
+
+def approx_doctor_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecards.approx_doctor_workload(_enc(spark, tables_dir))

@@ -29,7 +29,7 @@ from wardstat.functions.exprs import (
     stay_days,
     text_equals,
 )
-from wardstat.operators.grouping import ci_aggregate
+from wardstat.operators.grouping import ci_aggregate, ci_distinct_patients
 from wardstat.schema import FOLLOWUP_DAYS, NAMED_TESTS, SEASONS, TOP_K, TOP_RATING
 
 
@@ -226,39 +226,9 @@ def followup_compliance(enc: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_patients_by(enc: DataFrame, keys: list, text_keys: list, extra: dict) -> DataFrame:
-    """Distinct non-null patients per group ignoring case, plus mergeable `extra` figures.
-
-    Level one makes (group, patient) distinct with a hash aggregate shuffled on the patient
-    key, which spreads a hot doctor over all partitions; level two counts patients per group.
-    Spellings come from a separate aggregate over the distinct exact keys, joined back on the
-    folded keys.
-    """
-    named = [(k, F.col(k)) if isinstance(k, str) else k for k in keys]
-    names = [n for n, _ in named]
-    folded = [(F.lower(c) if n in text_keys else c).alias(f"_k_{n}") for n, c in named]
-    fkeys = [f"_k_{n}" for n in names]
-    per_patient = enc.groupBy(*folded, F.col("patient_id").alias("_pid")).agg(
-        *[p.alias(name) for name, (_, p) in extra.items()]
-    )
-    merge = {"sum": F.sum, "min": F.min, "max": F.max}
-    figures = per_patient.groupBy(*fkeys).agg(
-        F.count("_pid").alias("_patients"),
-        *[merge[m](name).alias(name) for name, (m, _) in extra.items()],
-    )
-    spell = ci_aggregate(enc, named, text_keys, {}).select(
-        *[(F.lower(n) if n in text_keys else F.col(n)).alias(f"_k_{n}") for n in names],
-        *[F.col(n) for n in names if n in text_keys],
-    )
-    cond = [figures[k].eqNullSafe(spell[k]) for k in fkeys]
-    joined = figures.join(spell, cond, "inner")
-    out = [spell[n] if n in text_keys else figures[f"_k_{n}"].alias(n) for n in names]
-    return joined.select(*out, figures["_patients"], *[figures[n] for n in extra])
-
-
 def doctor_workload(enc: DataFrame) -> DataFrame:
     """Distinct patients and mean rating per admission year and doctor."""
-    base = _distinct_patients_by(
+    base = ci_distinct_patients(
         enc,
         [("years", admit_year()), "doctor"],
         ["doctor"],
