@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import charts, findings, reports, scorecards
-from wardstat.sources.tables import read_encounters
+from wardstat.plans import charts, findings, ingest, loading, reports, scorecards
+from wardstat.sources.store import EncounterStore
+from wardstat.sources.tables import new_run_dir, read_encounters, read_table, table_path
+
+# Catalog database the loads publish the encounter table in.
+DATABASE = "hospital"
 
 
 def _enc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,3 +194,67 @@ def yearly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_doctor_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecards.approx_doctor_workload(_enc(spark, tables_dir))
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+def read_encounter_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.read_encounter_csv(_table(spark, tables_dir, "encounter_rows"))
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.normalize_headers(_table(spark, tables_dir, "csv_files"))
+
+
+def parse_encounter_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_encounter_dates(_table(spark, tables_dir, "encounter_rows"))
+
+
+def bad_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.bad_date_values(_table(spark, tables_dir, "encounter_rows"))
+
+
+def profile_encounter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.profile_encounter_rows(_table(spark, tables_dir, "encounter_rows"))
+
+
+def line_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.line_problems(_table(spark, tables_dir, "encounter_rows"), _enc(spark, tables_dir))
+
+
+def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.key_violations(_table(spark, tables_dir, "encounter_rows"), _enc(spark, tables_dir))
+
+
+def rejected_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.rejected_files_report(
+        _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows"), _enc(spark, tables_dir)
+    )
+
+
+def file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.file_quality_report(
+        _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows"), _enc(spark, tables_dir)
+    )
+
+
+def load_encounter_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full reload of all delivered files into a new store below the shared work folder."""
+    store = EncounterStore(spark, new_run_dir(spark, "encounter-store"))
+    return loading.load_encounter_files(
+        store, _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows"), DATABASE
+    )
+
+
+def append_encounter_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental load of all delivered files onto the stored encounter table.
+
+    The store starts from the given encounter table as its first segment (no copy is made).
+    """
+    store = EncounterStore(spark, new_run_dir(spark, "encounter-store"))
+    store.initialize(base_segment=table_path(tables_dir, "encounters"))
+    return loading.append_encounter_files(
+        store, _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows")
+    )
