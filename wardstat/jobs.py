@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import charts, findings, ingest, loading, reports, scorecards
+from wardstat.plans import catalog, charts, findings, ingest, loading, reports, scorecards
+from wardstat.sources import jdbc
+from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import EncounterStore
 from wardstat.sources.tables import new_run_dir, read_encounters, read_table, table_path
 
@@ -258,3 +260,46 @@ def append_encounter_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.append_encounter_files(
         store, _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows")
     )
+
+
+def profile_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.profile_encounters(_enc(spark, tables_dir))
+
+
+def describe_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.describe_encounters(_enc(spark, tables_dir))
+
+
+def preview_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.preview_encounters(_enc(spark, tables_dir))
+
+
+def canonical_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.canonical_spellings(_enc(spark, tables_dir))
+
+
+def normalize_encounter_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalizes spellings in a store that starts from the given encounter table."""
+    store = EncounterStore(spark, new_run_dir(spark, "encounter-store"))
+    store.initialize(base_segment=table_path(tables_dir, "encounters"))
+    return catalog.normalize_encounter_spellings(store)
+
+
+def write_encounters_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.write_encounters_by_year(_enc(spark, tables_dir), new_run_dir(spark, "encounters-by-year"))
+
+
+def rebuild_bed_occupancy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    return catalog.rebuild_bed_occupancy_table(_enc(spark, tables_dir), f"{DATABASE}.{catalog.BED_TABLE}")
+
+
+def adhoc_encounter_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.adhoc_encounter_sql(spark, _enc(spark, tables_dir))
+
+
+def export_encounters_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appends the encounter table to a table of a fresh embedded database and reads it back."""
+    url = jdbc.embedded_database_url()
+    jdbc.write_jdbc(_enc(spark, tables_dir), url, "encounters")
+    return jdbc.read_jdbc(spark, url, "encounters").select(*ENCOUNTER_COLUMNS)

@@ -154,3 +154,12 @@ class EncounterStore:
         )
         self._write_commit(commit)
         return commit
+
+    def rewrite(self, rows: DataFrame) -> Commit:
+        """Replaces the table's rows in one commit, keeping the file and quarantine logs."""
+        before = self.latest() or Commit(-1)
+        seg = self.folder("segments", self.new_id())
+        rows.select(*ENCOUNTER_COLUMNS).write.mode("errorifexists").parquet(seg)
+        commit = Commit(before.number + 1, [seg], before.files, before.quarantine)
+        self._write_commit(commit)
+        return commit
