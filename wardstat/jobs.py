@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import catalog, charts, findings, ingest, loading, reports, scorecards
+from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, reports, scorecards
 from wardstat.sources import jdbc
 from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import EncounterStore
@@ -303,3 +303,11 @@ def export_encounters_to_database(spark: SparkSession, tables_dir: str) -> DataF
     url = jdbc.embedded_database_url()
     jdbc.write_jdbc(_enc(spark, tables_dir), url, "encounters")
     return jdbc.read_jdbc(spark, url, "encounters").select(*ENCOUNTER_COLUMNS)
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report-page run: bed table rebuilt, every dataset written below a fresh run folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    return dashboard.run_all_reports(
+        _enc(spark, tables_dir), new_run_dir(spark, "report-run"), f"{DATABASE}.{catalog.BED_TABLE}"
+    )
