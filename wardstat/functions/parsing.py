@@ -36,8 +36,11 @@ def unblank(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column) -> Column:
-    """A real calendar date written yyyy-MM-dd or M/d/yyyy; null for blank or other text."""
-    c = unblank(c)
+    """A real calendar date written yyyy-MM-dd or M/d/yyyy; null for blank or other text.
+
+    No NULL token matches a date layout, so the raw text is tested directly.
+    """
+    c = c_(c)
     return F.coalesce(
         *[F.when(c.rlike(pattern), F.try_to_date(c, fmt)) for pattern, fmt in DATE_LAYOUTS]
     )
@@ -45,12 +48,12 @@ def parse_date(c: str | Column) -> Column:
 
 def bad_date(c: str | Column) -> Column:
     """Text that is neither blank nor a parseable date."""
-    return ~is_blank(c) & parse_date(c).isNull()
+    return parse_date(c).isNull() & ~is_blank(c)
 
 
 def decimal_value(c: str | Column) -> Column:
     """The field as a decimal, or null when blank or not a plain decimal number."""
-    c = unblank(c)
+    c = c_(c)
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,10)"))
 
 
@@ -67,18 +70,18 @@ def rating_value(c: str | Column) -> Column:
 def bad_number(c: str | Column, amount: bool) -> Column:
     """Text that is not blank and either no decimal number or, for amounts, outside 32 bits."""
     parsed = amount_value(c) if amount else decimal_value(c)
-    return ~is_blank(c) & parsed.isNull()
+    return parsed.isNull() & ~is_blank(c)
 
 
 def key_value(c: str | Column) -> Column:
     """The patient key as a 64-bit integer; null when blank or not an integer that fits."""
-    c = unblank(c)
+    c = c_(c)
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("long"))
 
 
 def too_long(c: str) -> Column:
-    """Text longer than its column allows (characters)."""
-    return F.coalesce(F.length(unblank(c)) > F.lit(MAX_TEXT_LENGTH[c]), F.lit(False))
+    """Text longer than its column allows (characters). NULL tokens are shorter than any limit."""
+    return F.coalesce(F.length(F.col(c)) > F.lit(MAX_TEXT_LENGTH[c]), F.lit(False))
 
 
 def normalized_header_name(name: str | Column) -> Column:

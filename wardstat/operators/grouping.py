@@ -103,9 +103,9 @@ def join_checked(
 ) -> DataFrame:
     """Join, broadcasting `small` only after counting it below `max_broadcast_rows`.
 
-    Above the bound the join is left to Catalyst (a shuffled sort-merge join).
+    Above the bound the join is left to Catalyst (a shuffled sort-merge join). The count is one
+    small job over `small`, which should be an aggregated or filtered side.
     """
-    small = small.cache()
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstat.functions.exprs import admit_year
-from wardstat.operators.grouping import join_checked
+from wardstat.operators.spellings import apply_spellings, canonical_spellings
 from wardstat.plans import reports
 from wardstat.schema import ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA, TEXT_COLUMNS
 from wardstat.sources.store import EncounterStore
@@ -46,37 +46,6 @@ def preview_encounters(enc: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return enc.orderBy("patient_id").limit(n)
 
 
-def canonical_spellings(enc: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
-    """Per text column and lower-cased value: the chosen spelling, its variants and rows.
-
-    The four columns are stacked into (column_name, value) in one scan, counted per exact value
-    with a hash aggregate, then folded; the spelling is the smallest exact value.
-    """
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    cells = enc.select(F.expr(f"stack({len(columns)}, {pairs}) as (column_name, value)")).where(
-        F.col("value").isNotNull()
-    )
-    exact = cells.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
-    return exact.groupBy("column_name", F.lower("value").alias("folded")).agg(
-        F.min("value").alias("spelling"),
-        F.count("*").cast("long").alias("variants"),
-        F.sum("_n").cast("long").alias("row_count"),
-    )
-
-
-def apply_spellings(enc: DataFrame, dictionary: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
-    """Replaces each text value by its group's spelling from a canonical_spellings dictionary."""
-    out = enc
-    for c in columns:
-        d = dictionary.where(F.col("column_name") == c).select(
-            F.col("folded").alias(f"_f_{c}"), F.col("spelling").alias(f"_s_{c}")
-        )
-        out = join_checked(out.withColumn(f"_f_{c}", F.lower(c)), d, f"_f_{c}", "left").select(
-            *[F.coalesce(f"_s_{c}", c).alias(c) if x == c else F.col(x) for x in enc.columns]
-        )
-    return out
-
-
 def normalize_encounter_spellings(store: EncounterStore) -> DataFrame:
     """Rewrites the store's table with one spelling per case-folded value and column.
 
@@ -84,8 +53,8 @@ def normalize_encounter_spellings(store: EncounterStore) -> DataFrame:
     the old table or the complete new one.
     """
     enc = store.table()
-    dictionary = canonical_spellings(enc).cache()
-    store.rewrite(apply_spellings(enc, dictionary))
+    dictionary = canonical_spellings(enc).select("column_name", "folded", "spelling").cache()
+    store.rewrite(apply_spellings(enc, dictionary), dictionary)
     dictionary.unpersist()
     return store.table()
 

@@ -20,7 +20,8 @@ share (see `decide_files`) instead of walking the files one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.parsing import (
@@ -35,7 +36,8 @@ from wardstat.functions.parsing import (
     too_long,
     unblank,
 )
-from wardstat.operators.grouping import join_checked, spelling_dictionary
+from wardstat.operators.grouping import join_checked
+from wardstat.operators.spellings import apply_spellings, canonical_spellings
 from wardstat.schema import ENCOUNTER_COLUMNS, TEXT_COLUMNS
 from wardstat.sources.tables import shared_dir
 
@@ -187,15 +189,18 @@ def key_violations(lines: DataFrame, encounters: DataFrame) -> DataFrame:
 
 
 def order_files(files: DataFrame) -> DataFrame:
-    """Files with `_ord`, a number increasing in (received_at, source_file) order.
+    """Files with `_ord`, the struct (received_at, source_file) that orders them.
 
-    A distributed sort followed by monotonically_increasing_id keeps the order without moving
-    all files into one task; the result is checkpointed so the numbers stay fixed for every
-    later use.
+    Structs compare field by field, so `_ord` sorts files by arrival with ties broken by name,
+    needs no global sort, and is the same value in every job that recomputes it.
     """
-    shared_dir(files.sparkSession)
-    ordered = files.select("source_file", "received_at", "header").orderBy("received_at", "source_file")
-    return ordered.withColumn("_ord", F.monotonically_increasing_id()).checkpoint()
+    return files.select(
+        "source_file", "received_at", "header", F.struct("received_at", "source_file").alias("_ord")
+    )
+
+
+# Rounds between checkpoints of the conflict resolution, to keep its lineage short.
+CHECKPOINT_EVERY = 4
 
 
 def _resolve_conflicts(contested: DataFrame) -> DataFrame:
@@ -204,30 +209,66 @@ def _resolve_conflicts(contested: DataFrame) -> DataFrame:
     `contested` holds (_key, _ord) for keys held by two or more candidate files. Each round
     accepts every file that is the earliest remaining holder of all its keys (these cannot
     conflict with each other) and rejects the remaining holders of their keys; the earliest
-    remaining file always wins, so each round settles at least one file.
+    remaining file always wins, so each round settles at least one file. A round is four
+    window passes over the remaining rows, partitioned by key and by file in turn.
     """
-    rejected = None
-    undecided = contested.checkpoint()
-    while not undecided.isEmpty():
-        first = undecided.groupBy("_key").agg(F.min("_ord").alias("_first"))
-        winners = (
-            undecided.join(first, "_key")
-            .groupBy("_ord")
-            .agg(F.min((F.col("_ord") == F.col("_first")).cast("int")).alias("_ok"))
-            .where(F.col("_ok") == 1)
-            .select("_ord")
+    by_key = Window.partitionBy("_key")
+    by_file = Window.partitionBy("_ord")
+    rejected = contested.select("_ord").where(F.lit(False))
+    undecided = contested.select("_key", "_ord").cache()
+    held = [undecided]
+    remaining = undecided.count()
+    rounds = 0
+    while remaining > 0:
+        rounds += 1
+        first = F.col("_ord") == F.min("_ord").over(by_key)
+        marked = undecided.withColumn("_wins", F.min(first.cast("int")).over(by_file))
+        marked = marked.withColumn("_taken", F.max("_wins").over(by_key))
+        marked = marked.withColumn(
+            "_loses", F.max(((F.col("_taken") == 1) & (F.col("_wins") == 0)).cast("int")).over(by_file)
         )
-        won_keys = undecided.join(winners, "_ord", "left_semi").select("_key")
-        losers = (
-            undecided.join(won_keys, "_key", "left_semi").join(winners, "_ord", "left_anti").select("_ord").distinct()
-        ).checkpoint()
-        rejected = losers if rejected is None else rejected.unionByName(losers)
-        undecided = (
-            undecided.join(winners, "_ord", "left_anti").join(losers, "_ord", "left_anti")
-        ).checkpoint()
-    if rejected is None:
-        return contested.select("_ord").where(F.lit(False))
-    return rejected.distinct()
+        marked = marked.cache()
+        losers = marked.where(F.col("_loses") == 1).select("_ord").distinct()
+        following = marked.where((F.col("_wins") == 0) & (F.col("_loses") == 0)).select("_key", "_ord")
+        rejected = rejected.unionByName(losers)
+        if rounds % CHECKPOINT_EVERY == 0:
+            shared_dir(following.sparkSession)
+            following, rejected = following.checkpoint(), rejected.checkpoint()
+        else:
+            following, rejected = following.cache(), rejected.cache()
+        held += [marked, following, rejected]
+        remaining = following.count()
+        undecided = following
+    shared_dir(contested.sparkSession)
+    result = rejected.distinct().checkpoint()
+    for df in held:
+        df.unpersist()
+    return result
+
+
+def file_figures(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-file figures and the distinct (file, key) pairs, from one aggregate over the lines.
+
+    Level one groups lines by (file, key): this makes the pairs distinct and counts repeats.
+    Level two folds those partial rows per file. Blank keys form one null-key pair per file.
+    """
+    flagged = line_flags(lines)
+    pairs = flagged.groupBy("source_file", "_key").agg(
+        F.count("*").alias("_n"),
+        F.max(F.col("_bad_date").cast("int")).alias("_bad_date"),
+        F.max(F.col("_bad_number").cast("int")).alias("_bad_number"),
+        F.max(F.col("_too_long").cast("int")).alias("_too_long"),
+    )
+    per_file = pairs.groupBy("source_file").agg(
+        F.sum("_n").alias("lines"),
+        F.max("_bad_date").alias("_bad_date"),
+        F.max("_bad_number").alias("_bad_number"),
+        F.max("_too_long").alias("_too_long"),
+        F.max(F.when(F.col("_key").isNull(), 1)).alias("_blank_key"),
+        F.max(F.when(F.col("_key").isNotNull() & (F.col("_n") > 1), 1)).alias("_repeated"),
+    )
+    keys = pairs.where(F.col("_key").isNotNull()).select("source_file", "_key")
+    return per_file, keys, pairs
 
 
 def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -237,22 +278,12 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     source_file, received_at, _ord, lines, reasons (sorted codes) and accepted.
     """
     ordered = order_files(files)
-    flagged = line_flags(lines)
-    per_file = flagged.groupBy("source_file").agg(
-        F.count("*").alias("lines"),
-        F.max(F.col("_bad_date").cast("int")).alias("_bad_date"),
-        F.max(F.col("_bad_number").cast("int")).alias("_bad_number"),
-        F.max(F.col("_too_long").cast("int")).alias("_too_long"),
-        F.max(F.col("_blank_key").cast("int")).alias("_blank_key"),
-    )
-    pairs = _file_keys(flagged).cache()
-    repeated = pairs.where(F.col("_n") > 1).groupBy("source_file").agg(F.lit(1).alias("_repeated"))
-    status = ordered.join(header_status(files), "source_file").join(per_file, "source_file", "left").join(
-        repeated, "source_file", "left"
-    )
+    per_file, keys, pairs = file_figures(lines)
+    pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    status = ordered.join(header_status(files), "source_file").join(per_file, "source_file", "left")
     if stored is not None:
-        stored_keys = stored.select(F.col("patient_id").alias("_key")).distinct()
-        hit = pairs.join(stored_keys, "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
+        stored_keys = stored.select(F.col("patient_id").alias("_key"))
+        hit = keys.join(stored_keys, "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
         status = status.join(hit, "source_file", "left")
     else:
         status = status.withColumn("_stored", F.lit(None).cast("int"))
@@ -264,27 +295,26 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
         ("blank_key", flag("_blank_key")),
         ("repeated_key", flag("_repeated")),
     ]
-    status = status.withColumn(
-        "_candidate", ~F.array_contains(F.array(*[c for _, c in intrinsic], flag("_stored")), True)
-    ).cache()
+    candidate = ~F.array_contains(F.array(*[c for _, c in intrinsic], flag("_stored")), True)
+    status = status.withColumn("_candidate", candidate).cache()
 
     candidates = status.where("_candidate").select("source_file", "_ord")
-    holders = join_checked(pairs.select("source_file", "_key"), candidates, "source_file", "inner", MAX_BROADCAST_FILES)
-    holders = holders.select("_key", "_ord")
+    holders = join_checked(keys, candidates, "source_file", "inner", MAX_BROADCAST_FILES).select("_key", "_ord")
     shared = holders.groupBy("_key").agg(F.count("*").alias("_c")).where(F.col("_c") > 1)
     contested = holders.join(shared, "_key", "left_semi")
     conflict = _resolve_conflicts(contested).withColumn("_conflict", F.lit(1))
-
     status = status.join(conflict, "_ord", "left").withColumn(
         "accepted", F.col("_candidate") & F.col("_conflict").isNull()
     )
+
+    # known_key also names files an earlier accepted file blocks; only rejected files can have it.
     accepted_keys = holders.join(status.where("accepted").select("_ord"), "_ord", "left_semi").select(
         "_key", F.col("_ord").alias("_acc_ord")
     )
-    file_ords = ordered.select("source_file", "_ord")
-    all_keys = join_checked(pairs.select("source_file", "_key"), file_ords, "source_file", "inner", MAX_BROADCAST_FILES)
+    rejected_files = status.where(~F.col("accepted")).select("source_file", "_ord")
+    rejected_keys = join_checked(keys, rejected_files, "source_file", "inner", MAX_BROADCAST_FILES)
     earlier = (
-        all_keys.join(accepted_keys, "_key")
+        rejected_keys.join(accepted_keys, "_key")
         .where(F.col("_acc_ord") < F.col("_ord"))
         .groupBy("source_file")
         .agg(F.lit(1).alias("_earlier"))
@@ -292,7 +322,7 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     status = status.join(earlier, "source_file", "left")
     known = flag("_stored") | flag("_earlier")
     reasons = _codes(intrinsic + [("known_key", known)])
-    return status.select(
+    decided = status.select(
         "source_file",
         "received_at",
         "_ord",
@@ -300,6 +330,13 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
         reasons.alias("reasons"),
         F.col("accepted"),
     )
+    # One row per file: checkpoint it to the shared folder, then release the working caches.
+    shared_dir(decided.sparkSession)
+    decided = decided.checkpoint()
+    status.unpersist()
+    keys.unpersist()
+    pairs.unpersist()
+    return decided
 
 
 def rejected_files_report(files: DataFrame, lines: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -350,26 +387,23 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def unify_spellings(rows: DataFrame, stored: DataFrame | None = None, columns=TEXT_COLUMNS) -> DataFrame:
+def unify_spellings(
+    rows: DataFrame, reference: DataFrame | None = None, columns=TEXT_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
     """Gives text values that differ only in case one spelling per column.
 
-    A value equal (ignoring case) to a stored value takes the stored spelling; other values take
-    the smallest spelling among `rows`. Each dictionary holds one row per folded value, so it is
-    broadcast after a size check.
+    `reference` is the stored table's dictionary (column_name, folded, spelling): a value it
+    knows takes its spelling; other values take the smallest spelling among `rows`. Returns the
+    rewritten rows and the dictionary to store with them (reference plus the new values).
     """
-    out = rows
-    for c in columns:
-        new = spelling_dictionary(rows, c)
-        if stored is not None:
-            old = spelling_dictionary(stored, c).withColumnRenamed("spelling", "_old")
-            new = new.join(old, "folded", "left").select(
-                "folded", F.coalesce("_old", "spelling").alias("spelling")
-            )
-        new = new.withColumnRenamed("folded", f"_f_{c}").withColumnRenamed("spelling", f"_s_{c}")
-        out = join_checked(out.withColumn(f"_f_{c}", F.lower(c)), new, f"_f_{c}", "left").select(
-            *[F.coalesce(f"_s_{c}", c).alias(c) if x == c else F.col(x) for x in rows.columns]
-        )
-    return out
+    found = canonical_spellings(rows, columns).select("column_name", "folded", "spelling")
+    if reference is None:
+        merged = found
+    else:
+        ref = reference.select("column_name", "folded", "spelling")
+        merged = ref.unionByName(found.join(ref, ["column_name", "folded"], "left_anti"))
+    merged = merged.cache()
+    return apply_spellings(rows, merged, columns), merged
 
 
 def accepted_rows(lines: DataFrame, decided: DataFrame) -> DataFrame:

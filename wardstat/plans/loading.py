@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.operators.spellings import canonical_spellings
 from wardstat.plans.ingest import accepted_rows, decide_files, file_log, unify_spellings
 from wardstat.sources.store import EncounterStore
 
@@ -34,16 +35,25 @@ def load_encounter_files(
     """
     decided = decide_files(files, lines, None).cache()
     load_id = store.new_id()
-    rows = unify_spellings(accepted_rows(lines, decided))
+    rows, dictionary = unify_spellings(accepted_rows(lines, decided))
     store.commit_load(
-        load_id, rows, file_log(decided, load_id, True), file_log(decided, load_id, False), replace=True
+        load_id, rows, file_log(decided, load_id, True), file_log(decided, load_id, False), True, dictionary
     )
+    dictionary.unpersist()
     decided.unpersist()
     if database:
         publish_view(store, database)
     return store.table()
 
 
+def stored_dictionary(store: EncounterStore) -> DataFrame:
+    """The store's spelling dictionary; built from the table once if the store has none."""
+    d = store.dictionary()
+    if d is not None:
+        return d
+    return canonical_spellings(store.table()).select("column_name", "folded", "spelling")
+
+
 def pending_files(store: EncounterStore, files: DataFrame) -> DataFrame:
     """Delivered files the store has neither loaded nor quarantined yet."""
     done = store.loaded_files().select("source_file").unionByName(store.quarantined().select("source_file"))
@@ -67,10 +77,11 @@ def append_encounter_files(
     stored = store.table()
     decided = decide_files(todo, todo_lines, stored).cache()
     load_id = store.new_id()
-    rows = unify_spellings(accepted_rows(todo_lines, decided), stored)
+    rows, dictionary = unify_spellings(accepted_rows(todo_lines, decided), stored_dictionary(store))
     store.commit_load(
-        load_id, rows, file_log(decided, load_id, True), file_log(decided, load_id, False), replace=False
+        load_id, rows, file_log(decided, load_id, True), file_log(decided, load_id, False), False, dictionary
     )
+    dictionary.unpersist()
     decided.unpersist()
     todo.unpersist()
     if database:

@@ -5,6 +5,7 @@ Layout under the store's root (any Hadoop file system: HDFS, S3A, local):
   segments/<id>/      Parquet data written by one load; never changed after it is committed
   files/<id>/         Parquet log of the delivered files that load accepted
   quarantine/<id>/    Parquet list of the files that load rejected, with reasons
+  dictionary/<id>/    Parquet (column_name, folded, spelling): the spelling of each text value
   _commits/<n>.json   commit n: the segment, file-log and quarantine folders that make up the table
 
 A load writes its folders first and then creates the next commit file, which fails if another
@@ -43,6 +44,14 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+DICTIONARY_SCHEMA = T.StructType(
+    [
+        T.StructField("column_name", T.StringType()),
+        T.StructField("folded", T.StringType()),
+        T.StructField("spelling", T.StringType()),
+    ]
+)
+
 
 @dataclass
 class Commit:
@@ -50,6 +59,7 @@ class Commit:
     segments: list[str] = field(default_factory=list)
     files: list[str] = field(default_factory=list)
     quarantine: list[str] = field(default_factory=list)
+    dictionary: str | None = None
 
 
 class EncounterStore:
@@ -83,7 +93,7 @@ class EncounterStore:
         finally:
             stream.close()
         body = json.loads(text)
-        return Commit(numbers[-1], body["segments"], body["files"], body["quarantine"])
+        return Commit(numbers[-1], body["segments"], body["files"], body["quarantine"], body.get("dictionary"))
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -91,7 +101,12 @@ class EncounterStore:
     def _write_commit(self, commit: Commit) -> None:
         out = self._fs.create(self._commit_path(commit.number), False)
         try:
-            body = {"segments": commit.segments, "files": commit.files, "quarantine": commit.quarantine}
+            body = {
+                "segments": commit.segments,
+                "files": commit.files,
+                "quarantine": commit.quarantine,
+                "dictionary": commit.dictionary,
+            }
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
@@ -128,6 +143,13 @@ class EncounterStore:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(*c.quarantine)
 
+    def dictionary(self) -> DataFrame | None:
+        """The committed spelling dictionary, or None when the store has none yet."""
+        c = self.latest()
+        if c is None or c.dictionary is None:
+            return None
+        return self.spark.read.schema(DICTIONARY_SCHEMA).parquet(c.dictionary)
+
     def commit_load(
         self,
         load_id: str,
@@ -135,31 +157,38 @@ class EncounterStore:
         accepted: DataFrame,
         rejected: DataFrame,
         replace: bool,
+        dictionary: DataFrame | None = None,
     ) -> Commit:
-        """Writes one load's rows and logs, then commits them.
+        """Writes one load's rows, logs and spelling dictionary, then commits them.
 
         With `replace` the committed table becomes this load's rows alone (a full reload);
         otherwise the rows are appended to the table.
         """
         before = self.latest() or Commit(-1)
-        seg, flog, quar = (self.folder(k, load_id) for k in ("segments", "files", "quarantine"))
+        seg, flog, quar, dic = (self.folder(k, load_id) for k in ("segments", "files", "quarantine", "dictionary"))
         rows.select(*ENCOUNTER_COLUMNS).write.mode("errorifexists").parquet(seg)
         accepted.select(*FILE_LOG_SCHEMA.names).write.mode("errorifexists").parquet(flog)
         rejected.select(*QUARANTINE_SCHEMA.names).write.mode("errorifexists").parquet(quar)
+        if dictionary is not None:
+            dictionary.select(*DICTIONARY_SCHEMA.names).write.mode("errorifexists").parquet(dic)
         commit = Commit(
             before.number + 1,
             [seg] if replace else before.segments + [seg],
             [flog] if replace else before.files + [flog],
             before.quarantine + [quar],
+            dic if dictionary is not None else (None if replace else before.dictionary),
         )
         self._write_commit(commit)
         return commit
 
-    def rewrite(self, rows: DataFrame) -> Commit:
+    def rewrite(self, rows: DataFrame, dictionary: DataFrame | None = None) -> Commit:
         """Replaces the table's rows in one commit, keeping the file and quarantine logs."""
         before = self.latest() or Commit(-1)
-        seg = self.folder("segments", self.new_id())
+        load_id = self.new_id()
+        seg, dic = self.folder("segments", load_id), self.folder("dictionary", load_id)
         rows.select(*ENCOUNTER_COLUMNS).write.mode("errorifexists").parquet(seg)
-        commit = Commit(before.number + 1, [seg], before.files, before.quarantine)
+        if dictionary is not None:
+            dictionary.select(*DICTIONARY_SCHEMA.names).write.mode("errorifexists").parquet(dic)
+        commit = Commit(before.number + 1, [seg], before.files, before.quarantine, dic if dictionary is not None else None)
         self._write_commit(commit)
         return commit
