@@ -44,9 +44,16 @@ DERIVED = [
     "yearly_kpis",
 ]
 
+TRENDS = [
+    "monthly_diagnosis_trend",
+    "followup_delay_distribution",
+    "doctor_diagnosis_mix",
+    "bed_occupancy_levels",
+]
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", REPORTS + DERIVED)
+@pytest.mark.parametrize("name", REPORTS + DERIVED + TRENDS)
 def test_report_matches_sql(spark, data_dir, name, scale):
     tables = f"{data_dir}/{scale}"
     df = getattr(jobs, name)(spark, tables)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, reports, scorecards
+from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, reports, scorecards, trends
 from wardstat.sources import jdbc
 from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import EncounterStore
@@ -82,6 +82,22 @@ def followup_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.followup_timeliness(_enc(spark, tables_dir))
 
 
+def monthly_diagnosis_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_diagnosis_trend(_enc(spark, tables_dir))
+
+
+def followup_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.followup_delay_distribution(_enc(spark, tables_dir))
+
+
+def doctor_diagnosis_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.doctor_diagnosis_mix(_enc(spark, tables_dir))
+
+
+def bed_occupancy_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.bed_occupancy_levels(_enc(spark, tables_dir))
+
+
 def lab_demand_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.lab_demand_by_year(_enc(spark, tables_dir))
 
