@@ -209,11 +209,14 @@ def _resolve_conflicts(contested: DataFrame) -> DataFrame:
     `contested` holds (_key, _ord) for keys held by two or more candidate files. Each round
     accepts every file that is the earliest remaining holder of all its keys (these cannot
     conflict with each other) and rejects the remaining holders of their keys; the earliest
-    remaining file always wins, so each round settles at least one file. A round is four
-    window passes over the remaining rows, partitioned by key and by file in turn.
+    remaining file always wins, so each round settles at least one file.
+
+    Figures per key are windows partitioned by key, whose partitions hold one row per file that
+    holds the key. Figures per file are aggregates with map-side combining, joined back as a
+    table of one row per file, so a file holding a large share of the keys never gathers them
+    in one task.
     """
     by_key = Window.partitionBy("_key")
-    by_file = Window.partitionBy("_ord")
     rejected = contested.select("_ord").where(F.lit(False))
     undecided = contested.select("_key", "_ord").cache()
     held = [undecided]
@@ -221,22 +224,24 @@ def _resolve_conflicts(contested: DataFrame) -> DataFrame:
     rounds = 0
     while remaining > 0:
         rounds += 1
-        first = F.col("_ord") == F.min("_ord").over(by_key)
-        marked = undecided.withColumn("_wins", F.min(first.cast("int")).over(by_file))
-        marked = marked.withColumn("_taken", F.max("_wins").over(by_key))
-        marked = marked.withColumn(
-            "_loses", F.max(((F.col("_taken") == 1) & (F.col("_wins") == 0)).cast("int")).over(by_file)
+        first = undecided.withColumn("_first", (F.col("_ord") == F.min("_ord").over(by_key)).cast("int"))
+        wins = first.groupBy("_ord").agg(F.min("_first").alias("_wins"))
+        marked = first.join(wins, "_ord").withColumn("_taken", F.max("_wins").over(by_key))
+        verdict = marked.groupBy("_ord").agg(
+            F.max("_wins").alias("_wins"),
+            F.max(((F.col("_taken") == 1) & (F.col("_wins") == 0)).cast("int")).alias("_loses"),
         )
-        marked = marked.cache()
-        losers = marked.where(F.col("_loses") == 1).select("_ord").distinct()
-        following = marked.where((F.col("_wins") == 0) & (F.col("_loses") == 0)).select("_key", "_ord")
+        verdict = verdict.cache()
+        losers = verdict.where(F.col("_loses") == 1).select("_ord")
+        open_files = verdict.where((F.col("_wins") == 0) & (F.col("_loses") == 0)).select("_ord")
+        following = undecided.join(open_files, "_ord", "left_semi")
         rejected = rejected.unionByName(losers)
         if rounds % CHECKPOINT_EVERY == 0:
             shared_dir(following.sparkSession)
             following, rejected = following.checkpoint(), rejected.checkpoint()
         else:
             following, rejected = following.cache(), rejected.cache()
-        held += [marked, following, rejected]
+        held += [verdict, following, rejected]
         remaining = following.count()
         undecided = following
     shared_dir(contested.sparkSession)
