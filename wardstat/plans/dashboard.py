@@ -2,11 +2,13 @@
 
 The encounter table is read once and persisted (memory, spilling to disk) so the sixteen
 reports, two script queries and their chart datasets scan it from the cache. Each dataset is
-written to its own Parquet folder below the run folder, where a dashboard reads it.
+written to its own Parquet folder below the run folder, where a dashboard reads it. The datasets
+are independent small jobs, so a few are submitted at once and share the executors.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -36,6 +38,10 @@ REPORTS = {
     "net_revenue_by_year": reports.net_revenue_by_year,
 }
 
+# Dataset writes submitted at the same time. Each is a small job over the cached table whose later
+# stages use few tasks, so running several together keeps the executors busy.
+CONCURRENT_WRITES = 4
+
 CHART_DATASETS = {
     "bed_admissions_matrix": charts.bed_admissions_matrix,
     "bed_discharges_matrix": charts.bed_discharges_matrix,
@@ -71,8 +77,13 @@ def run_all_reports(enc: DataFrame, out_dir: str, bed_table: str = catalog.BED_T
     try:
         catalog.rebuild_bed_occupancy_table(cached, bed_table)
         datasets = {**REPORTS, **CHART_DATASETS}
-        for name, build in datasets.items():
-            build(cached).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+        def write(name: str) -> None:
+            datasets[name](cached).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            for done in [pool.submit(write, name) for name in datasets]:
+                done.result()
     finally:
         cached.unpersist()
     index = [
