@@ -4,11 +4,12 @@ The search narrows down before it looks closely:
 
 1. Each document's windows are grouped by their anchor (`windows.anchor_ranges`); a row per anchor
    holds a hash of the anchor and one of the whole stretch its windows span.
-2. Rows are counted by both hashes. Equal stretches at two places settle all their windows.
-   Anchors that stand in one kind of stretch only have no other repeats.
+2. Anchors at one place only are done. Equal stretches at two places settle all their windows.
 3. What is left are the edges of repeats: one representative of each different stretch around a
    repeated anchor. `edge_windows` counts their single windows.
 
+Texts are shuffled by document once: all later joins with them use the same exchange.
+
 Counting combines before it shuffles, so a passage or text that fills a third of the corpus costs
 a row per task. No pair of documents is ever formed.
 """
@@ -19,14 +20,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.windows import BYTE_CODES, RollingHash, anchor_ranges, blocks, merged, utf8, words
 from wardstat.sources.tables import new_run_dir
 
 KEY = ["doc", "version"]
-ANCHORS = "doc long, version int, anchor long, stretch long, first int, last int, ahead int"
+ANCHORS = "doc long, version int, anchor long, stretch long, first int, last int, reach int"
 
 
 def byte_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,11 +47,11 @@ def coded_blocks(batch: pa.RecordBatch, codes: Callable):
         yield start, *codes(data[own[0] : own[-1]], own - own[0])
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc, version, text): the id with a hash of the text, which tells apart rows that share an
-    id, and the text without nulls."""
+def keyed(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataFrame:
+    """(doc, version, text, others): the id with a hash of the text, which tells apart rows that share
+    an id, and the text without nulls."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    return docs.select(F.col(id_col).cast("long").alias("doc"), F.hash(text).alias("version"), text.alias("text"))
+    return docs.select(F.col(id_col).cast("long").alias("doc"), F.hash(text).alias("version"), text.alias("text"), *others)
 
 
 def same_doc(left: DataFrame, right: DataFrame):
@@ -67,18 +68,22 @@ def anchor_rows(texts: DataFrame, codes: Callable, window: int, gram: int) -> Da
                 doc, anchor, first, last = anchor_ranges(grams, bounds, window, gram)
                 if not len(doc):
                     continue
-                ahead = anchor - first
-                stretch = rolling.at(first, last + window) + ahead.astype(np.uint64)
+                stretch = rolling.at(first, last + window) + (anchor - first).astype(np.uint64)
+                found = grams[anchor]
+                # Text of a short period repeats at once: one row for the run of its equal stretches.
+                new = np.append(True, (stretch[1:] != stretch[:-1]) | (found[1:] != found[:-1]) | (doc[1:] != doc[:-1]))
+                reach = last[np.append(np.flatnonzero(new)[1:], len(new)) - 1]
+                doc, found, stretch, first, last = (x[new] for x in (doc, found, stretch, first, last))
                 took = pa.array(doc + row)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(took),
                         batch.column(1).take(took),
-                        pa.array(grams[anchor].view(np.int64)),
+                        pa.array(found.view(np.int64)),
                         pa.array(stretch.view(np.int64)),
-                        *(pa.array(x.astype(np.int32)) for x in (first - bounds[doc], last - bounds[doc], ahead)),
+                        *(pa.array((x - bounds[doc]).astype(np.int32)) for x in (first, last, reach)),
                     ],
-                    names=["doc", "version", "anchor", "stretch", "first", "last", "ahead"],
+                    names=["doc", "version", "anchor", "stretch", "first", "last", "reach"],
                 )
 
     return texts.mapInArrow(scan, ANCHORS)
@@ -88,20 +93,21 @@ def repeated_anchors(texts: DataFrame, codes: Callable, window: int, gram: int)
     """(settled, edges).
 
     settled: (doc, version, first, last) ranges of window starts that repeat as a whole.
-    edges: (doc, version, anchor, first, last, copies, kinds) one place of every different stretch
-    around anchors that stand in several (`kinds`) stretches.
+    edges: (doc, version, anchor, first, last, places) one place of every different stretch around
+    anchors that stand in several; places: how often the anchor occurs.
     """
+    rows = anchor_rows(texts, codes, window, gram)
+    copies = F.sum(F.when(F.col("reach") > F.col("last"), 2).otherwise(1))
+    repeated = rows.groupBy("anchor").agg(copies.alias("places"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
+    repeated = repeated.filter("places > 1").select("anchor", "places", (F.col("low") == F.col("high")).alias("alike"))
     path = new_run_dir(texts.sparkSession, "anchors")
-    anchor_rows(texts, codes, window, gram).write.parquet(path)
+    rows.join(repeated, "anchor").write.parquet(path)
     rows = texts.sparkSession.read.parquet(path)
-    stretches = rows.groupBy("anchor", "stretch").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*KEY, "first", "last")).alias("place")
-    )
-    repeated = stretches.filter("copies > 1").select("anchor", "stretch")
-    settled = rows.join(repeated, ["anchor", "stretch"], "left_semi").select(*KEY, "first", "last")
-    kinds = stretches.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    edges = stretches.join(kinds, "anchor").select("place.*", "anchor", "copies", "kinds")
-    return settled, edges
+    mixed = rows.filter("not alike")
+    place = [F.first(x).alias(x) for x in [*KEY, "first", "last", "places"]]
+    stretches = mixed.groupBy("anchor", "stretch").agg(copies.alias("copies"), *place)
+    settled = rows.filter("alike").unionByName(mixed.join(stretches.filter("copies > 1"), ["anchor", "stretch"], "left_semi"))
+    return settled.select(*KEY, "first", F.col("reach").alias("last")), stretches.drop("stretch", "copies")
 
 
 def edge_windows(texts: DataFrame, edges: DataFrame, codes: Callable, window: int) -> DataFrame:
@@ -135,9 +141,6 @@ def edge_windows(texts: DataFrame, edges: DataFrame, codes: Callable, window: in
         .select(texts["doc"], texts["version"], "ranges", "text")
         .mapInArrow(hashed, "doc long, version int, anchor long, content long, first int")
     )
-    path = new_run_dir(texts.sparkSession, "windows")
-    rows.write.parquet(path)
-    rows = texts.sparkSession.read.parquet(path)
     repeated = rows.groupBy("anchor", "content").agg(F.count("*").alias("places")).filter("places > 1")
     return rows.join(repeated, ["anchor", "content"], "left_semi").select(*KEY, "first", F.col("first").alias("last"))
 
@@ -154,9 +157,11 @@ def cut(docs: DataFrame, id_col: str, text_col: str, repeats: DataFrame, window:
     added = [f"n_{units}", "n_removed", "n_spans"]
     rest = [f for f in docs.schema.fields if f.name not in [*added, text_col]]
     ranges = repeats.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
-    met = docs[id_col].cast("long").eqNullSafe(ranges["doc"]) & (F.hash(text) == ranges["version"])
-    joined = docs.join(ranges, met, "left").select(*[docs[f.name] for f in rest], ranges["ranges"], text)
+    # Named and ordered as in `keyed`, so that both joins share an exchange.
+    others = [F.col(f"`{f.name}`").alias(f"given_{i}") for i, f in enumerate(rest) if (f.name, f.dataType.simpleString()) != (id_col, "bigint")]
+    texts = keyed(docs, id_col, text_col, *others)
+    given = [texts[f"given_{i}" if f"given_{i}" in texts.columns else "doc"] for i in range(len(rest))]
+    joined = texts.join(ranges, same_doc(texts, ranges), "left").select(*given, ranges["ranges"], texts["text"])
     names = [*(f.name for f in rest), text_col, *added]
     to = pa.binary() if kind == "binary" else pa.string()
 

@@ -6,8 +6,8 @@ prefix that neighbours share) is scanned with a stack: every node of its tree of
 intervals whose occurrences differ in the byte before them is a maximal repeat, and covers all its
 occurrences.
 
-Anchors with more than `SHARED` different surroundings (the edges of a passage that very many
-documents hold) are too large for one task. Their windows are spread by content and counted instead.
+Anchors at more than `SHARED` places in unequal surroundings (the edges of a passage that very many
+documents hold) are too many for one task. Their windows are spread by content and counted instead.
 """
 
 from __future__ import annotations
@@ -138,6 +138,6 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = keyed(docs, id_col, text_col)
     settled, edges = repeated_anchors(texts, byte_codes, length, GRAM)
-    repeats = settled.unionByName(edge_repeats(texts, edges.filter(F.col("kinds") <= SHARED), length))
-    repeats = repeats.unionByName(edge_windows(texts, edges.filter(F.col("kinds") > SHARED), byte_codes, length))
+    repeats = settled.unionByName(edge_repeats(texts, edges.filter(F.col("places") <= SHARED), length))
+    repeats = repeats.unionByName(edge_windows(texts, edges.filter(F.col("places") > SHARED), byte_codes, length))
     return cut(docs, id_col, text_col, repeats, length, keep_bytes, "binary", "bytes")
