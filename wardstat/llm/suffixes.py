@@ -25,7 +25,7 @@ from wardstat.llm.windows import BLOCK, BYTE_CODES, RollingHash, merged, utf8
 
 LENGTH = 200
 GRAM = 32
-SHARED = 500
+SHARED = 100
 
 
 def maximal_repeats(data: np.ndarray, bounds: np.ndarray, length: int):
