@@ -4,7 +4,8 @@ Each document is put into buckets by the least of its shingles under a random or
 with a probability equal to their Jaccard similarity. A bucket that holds too many is split again by
 other orders, which the bucket itself chooses, two for each split. Small buckets are compared by brute
 force on whole sets. Independent runs repeat this until pairs at the threshold are found with the
-target recall.
+target recall. A bucket that is still large after `SPLITS` splits holds sets that are nearly all alike;
+it is cut into blocks, and every two blocks are compared.
 
 Documents with equal sets are one class and travel once. A pair that meets in several buckets counts
 in the first only, so no table of pairs is built: buckets return link counts, and who links to whom
@@ -29,7 +30,8 @@ from wardstat.sources.tables import new_run_dir
 SHINGLE = 5
 SIMILAR = 0.8
 RECALL = 0.999
-SMALL = 256
+SMALL = 2048
+SPLITS = 3
 ORDERS = 32
 BRANCHES = 2
 SEEDS = np.random.default_rng(77).integers(1, 1 << 63, (2, ORDERS), dtype=np.uint64) | np.uint64(1)
@@ -76,29 +78,29 @@ def sketch(texts: DataFrame) -> DataFrame:
 
 
 def buckets(sets: DataFrame, runs: int, small: int) -> DataFrame:
-    """(id, bucket) of all buckets with company, none with more than `small` sets.
-
-    Sets that agree in every order can't be split further; their buckets come back whole.
-    """
+    """(id, bucket) of all buckets with company, none with many more than `small` sets."""
     spark = sets.sparkSession
     first = F.posexplode(F.slice("least", 1, runs)).alias("order", "value")
     level = sets.select("id", "least", first).select("id", "least", F.xxhash64("order", "value").alias("bucket"))
     found = None
-    for depth in range(ORDERS):
+    for split in range(SPLITS + 1):
         path = new_run_dir(spark, "buckets")
         counts = level.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
         level.join(counts, "bucket").write.parquet(path)
         level = spark.read.parquet(path)
-        done = level.filter((F.col("n") <= small) | F.lit(depth == ORDERS - 1)).select("id", "bucket")
+        done = level.filter(F.col("n") <= small).select("id", "bucket")
         found = done if found is None else found.unionByName(done)
         level = level.filter(F.col("n") > small)
-        if depth == ORDERS - 1 or level.isEmpty():
+        if level.isEmpty():
             return found
-        orders = F.array(*[F.pmod(F.xxhash64("bucket", F.lit(i)), F.lit(ORDERS)).cast("int") for i in range(BRANCHES)])
-        level = level.select("id", "least", "bucket", F.explode(F.array_distinct(orders)).alias("order")).select(
-            "id", "least", F.xxhash64("bucket", "order", F.expr("least[order]")).alias("bucket")
-        )
-    return found
+        if split < SPLITS:
+            orders = F.array(*[F.pmod(F.xxhash64("bucket", F.lit(i)), F.lit(ORDERS)).cast("int") for i in range(BRANCHES)])
+            level = level.select("id", "least", "bucket", F.explode(F.array_distinct(orders)).alias("order")).select(
+                "id", "least", F.xxhash64("bucket", "order", F.expr("least[order]")).alias("bucket")
+            )
+    blocks = F.ceil(F.col("n") * 2 / small)
+    level = level.select("id", "bucket", F.pmod(F.xxhash64("id"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    return found.unionByName(level.select("id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
 
 
 def alike(sets: list[np.ndarray], similar: float) -> tuple[np.ndarray, np.ndarray]:
