@@ -5,7 +5,6 @@ Everything here is a built-in Spark expression, so it stays inside whole-stage c
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,7 +60,7 @@ def net_amount() -> Column:
 
 def rating_hundredths(c: str | Column = "feedback") -> Column:
     """A rating as whole hundredths, so that rating sums are exact integers."""
-    return F.round(col(c).cast("decimal(12,4)") * 100).cast("long")
+    return F.round(col(c).cast("decimal(18,4)") * 100).cast("long")
 
 
 def count_where(pred: Column) -> Column:
@@ -102,7 +101,3 @@ def late_delay(days: int = FOLLOWUP_DAYS) -> Column:
 
 def early_delay(days: int = FOLLOWUP_DAYS) -> Column:
     return followup_delay() < F.lit(days)
-
-
-def first_non_null(cols: Iterable[str | Column]) -> Column:
-    return F.coalesce(*[col(c) for c in cols])

@@ -59,7 +59,8 @@ def decimal_value(c: str | Column) -> Column:
 
 def amount_value(c: str | Column) -> Column:
     """An amount rounded half away from zero to a 32-bit integer; null when blank, bad or out of range."""
-    r = F.round(decimal_value(c), 0)
+    # Digits past the tenth are cut, not rounded, so that the amount is rounded once.
+    r = F.round(decimal_value(F.regexp_replace(c_(c), r"([.][0-9]{10})[0-9]+$", "$1")), 0)
     return F.when((r >= F.lit(INT_MIN)) & (r <= F.lit(INT_MAX)), r.cast("int"))
 
 

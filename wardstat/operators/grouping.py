@@ -77,35 +77,3 @@ def ci_distinct_patients(enc: DataFrame, keys: list, text_keys: list, extra: dic
     joined = figures.join(spell, cond, "inner")
     out = [spell[n] if n in text_keys else figures[f"_k_{n}"].alias(n) for n in names]
     return joined.select(*out, figures["_patients"], *[figures[n] for n in extra])
-
-
-def spelling_dictionary(df: DataFrame, column: str) -> DataFrame:
-    """One row per case-folded value of `column`: (folded, spelling), spelling the smallest.
-
-    Nulls are skipped. The exact values are made distinct first with a hash aggregate, so the
-    string minimum only runs over the distinct spellings.
-    """
-    return (
-        df.select(F.col(column).alias("v"))
-        .where(F.col("v").isNotNull())
-        .distinct()
-        .groupBy(F.lower("v").alias("folded"))
-        .agg(F.min("v").alias("spelling"))
-    )
-
-
-def join_checked(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "left",
-    max_broadcast_rows: int = 1_000_000,
-) -> DataFrame:
-    """Join, broadcasting `small` only after counting it below `max_broadcast_rows`.
-
-    Above the bound the join is left to Catalyst (a shuffled sort-merge join). The count is one
-    small job over `small`, which should be an aggregated or filtered side.
-    """
-    if small.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

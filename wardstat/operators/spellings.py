@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from wardstat.schema import TEXT_COLUMNS
 
-# A dictionary holds one row per column and folded value; broadcast it below this many rows.
-MAX_BROADCAST_ENTRIES = 2_000_000
 
 
 def canonical_spellings(enc: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
@@ -32,17 +30,14 @@ def canonical_spellings(enc: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
 def apply_spellings(enc: DataFrame, dictionary: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
     """Replaces each text value by its group's spelling from a (column_name, folded, spelling) dictionary.
 
-    The dictionary is counted once; below the bound each column's part is broadcast, so the
-    rows are rewritten without a shuffle.
+    Spark broadcasts a column's part when it is small, so the rows are then rewritten without a shuffle.
     """
-    small = dictionary.select("column_name", "folded", "spelling").cache()
-    use_broadcast = small.count() <= MAX_BROADCAST_ENTRIES
+    small = dictionary.select("column_name", "folded", "spelling")
     out = enc
     for c in columns:
         d = small.where(F.col("column_name") == c).select(
             F.col("folded").alias(f"_f_{c}"), F.col("spelling").alias(f"_s_{c}")
         )
-        d = F.broadcast(d) if use_broadcast else d
         out = out.withColumn(f"_f_{c}", F.lower(c)).join(d, f"_f_{c}", "left").select(
             *[F.coalesce(f"_s_{c}", c).alias(c) if x == c else F.col(x) for x in enc.columns]
         )

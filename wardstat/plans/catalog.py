@@ -62,11 +62,11 @@ def normalize_encounter_spellings(store: EncounterStore) -> DataFrame:
 def write_encounters_by_year(enc: DataFrame, path: str) -> DataFrame:
     """Writes the table to `path` split into one folder per admission year, replacing it.
 
-    Null admission dates go to a partition of their own. Each task writes its own files per
-    year, so a busy year is spread over many files and tasks instead of one.
+    Null admission dates go to a partition of their own. Rows are rebalanced by year first, which
+    gives each year few files and spreads a busy one over several tasks.
     """
     out = enc.select(*ENCOUNTER_COLUMNS, admit_year().alias("admit_year"))
-    out.write.mode("overwrite").partitionBy("admit_year").parquet(path)
+    out.hint("rebalance", "admit_year").write.mode("overwrite").partitionBy("admit_year").parquet(path)
     schema = T.StructType(ENCOUNTER_SCHEMA.fields + [T.StructField("admit_year", T.IntegerType())])
     return enc.sparkSession.read.schema(schema).parquet(path)
 

@@ -39,12 +39,15 @@ def _level(gid_name: str, group_level: str) -> F.Column:
     return F.when(F.col(gid_name) == 0, F.lit(group_level)).otherwise(F.lit("all"))
 
 
-def _count_with_share(per_group: DataFrame, key: str, level_name: str, fold: bool) -> DataFrame:
-    """Rollup of per-group admissions into a grand total, plus each row's share of it."""
-    k = F.lower(key) if fold else F.col(key)
-    rolled = per_group.rollup(k.alias("_k")).agg(
-        F.min(key).alias(key), F.sum("admissions").alias("admissions"), F.grouping_id().alias("_g")
-    )
+def _with_total(per_group: DataFrame, key: str, *sums: str) -> DataFrame:
+    """The groups (_g = 0) and one row of totals (_g = 1), which an empty table has too."""
+    total = per_group.agg(*[F.sum(x).alias(x) for x in sums]).withColumns({key: F.lit(None), "_g": F.lit(1)})
+    return per_group.select(key, *sums, F.lit(0).alias("_g")).unionByName(total)
+
+
+def _count_with_share(per_group: DataFrame, key: str, level_name: str) -> DataFrame:
+    """Per-group admissions and a grand total, also of no groups, plus each row's share of it."""
+    rolled = _with_total(per_group, key, "admissions").fillna(0, ["admissions"])
     total = F.max(F.when(F.col("_g") == 1, F.col("admissions"))).over(Window.partitionBy())
     return rolled.select(
         _level("_g", level_name).alias("level"),
@@ -57,13 +60,13 @@ def _count_with_share(per_group: DataFrame, key: str, level_name: str, fold: boo
 def bed_type_totals(enc: DataFrame) -> DataFrame:
     """Admissions per bed type (ignoring case) and overall, with each one's share."""
     per = ci_aggregate(enc, ["bed_occupancy"], ["bed_occupancy"], {"admissions": ("sum", F.count("*"))})
-    return _count_with_share(per, "bed_occupancy", "bed_type", fold=True)
+    return _count_with_share(per, "bed_occupancy", "bed_type")
 
 
 def season_totals(enc: DataFrame) -> DataFrame:
     """Admissions per season over all years and overall, with each one's share."""
     per = enc.groupBy(season_of().alias("season")).agg(F.count("*").alias("admissions"))
-    return _count_with_share(per, "season", "season", fold=False)
+    return _count_with_share(per, "season", "season")
 
 
 def coverage_totals(enc: DataFrame) -> DataFrame:
@@ -78,13 +81,8 @@ def coverage_totals(enc: DataFrame) -> DataFrame:
             "number_of_patients": ("sum", F.count("*")),
         },
     )
-    rolled = per.rollup(F.lower("diagnosis").alias("_k")).agg(
-        F.min("diagnosis").alias("diagnosis"),
-        F.sum("total_billing_amount").alias("total_billing_amount"),
-        F.sum("total_insurance_covered").alias("total_insurance_covered"),
-        F.sum("number_of_patients").alias("number_of_patients"),
-        F.grouping_id().alias("_g"),
-    )
+    rolled = _with_total(per, "diagnosis", "total_billing_amount", "total_insurance_covered", "number_of_patients")
+    rolled = rolled.fillna(0, ["number_of_patients"])
     return rolled.select(
         _level("_g", "diagnosis").alias("level"),
         F.when(F.col("_g") == 0, F.col("diagnosis")).alias("diagnosis"),
@@ -101,12 +99,7 @@ def revenue_totals(enc: DataFrame) -> DataFrame:
     per = enc.groupBy(admit_year().alias("years")).agg(
         F.count("*").alias("total_patients"), F.sum(net).alias("net_revenue"), F.count(net).alias("_n")
     )
-    rolled = per.rollup("years").agg(
-        F.sum("total_patients").alias("total_patients"),
-        F.sum("net_revenue").alias("net_revenue"),
-        F.sum("_n").alias("_n"),
-        F.grouping_id().alias("_g"),
-    )
+    rolled = _with_total(per, "years", "total_patients", "net_revenue", "_n").fillna(0, ["total_patients"])
     return rolled.select(
         _level("_g", "year").alias("level"),
         F.when(F.col("_g") == 0, F.col("years")).alias("years"),

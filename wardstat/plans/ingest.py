@@ -36,7 +36,6 @@ from wardstat.functions.parsing import (
     too_long,
     unblank,
 )
-from wardstat.operators.grouping import join_checked
 from wardstat.operators.spellings import apply_spellings, canonical_spellings
 from wardstat.schema import ENCOUNTER_COLUMNS, TEXT_COLUMNS
 from wardstat.sources.tables import shared_dir
@@ -45,8 +44,6 @@ FIELDS = ENCOUNTER_COLUMNS
 DATE_FIELDS = ["admit_date", "discharge_date", "followup_date"]
 REASONS = ["header", "bad_date", "bad_number", "too_long", "blank_key", "repeated_key", "known_key"]
 
-# Files tables are small next to the lines; broadcast them when their row count is below this.
-MAX_BROADCAST_FILES = 500_000
 
 
 def read_encounter_csv(lines: DataFrame) -> DataFrame:
@@ -304,7 +301,7 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     status = status.withColumn("_candidate", candidate).cache()
 
     candidates = status.where("_candidate").select("source_file", "_ord")
-    holders = join_checked(keys, candidates, "source_file", "inner", MAX_BROADCAST_FILES).select("_key", "_ord")
+    holders = keys.join(candidates, "source_file", "inner").select("_key", "_ord")
     shared = holders.groupBy("_key").agg(F.count("*").alias("_c")).where(F.col("_c") > 1)
     contested = holders.join(shared, "_key", "left_semi")
     conflict = _resolve_conflicts(contested).withColumn("_conflict", F.lit(1))
@@ -317,7 +314,7 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
         "_key", F.col("_ord").alias("_acc_ord")
     )
     rejected_files = status.where(~F.col("accepted")).select("source_file", "_ord")
-    rejected_keys = join_checked(keys, rejected_files, "source_file", "inner", MAX_BROADCAST_FILES)
+    rejected_keys = keys.join(rejected_files, "source_file", "inner")
     earlier = (
         rejected_keys.join(accepted_keys, "_key")
         .where(F.col("_acc_ord") < F.col("_ord"))
@@ -414,7 +411,7 @@ def unify_spellings(
 def accepted_rows(lines: DataFrame, decided: DataFrame) -> DataFrame:
     """Typed lines of the accepted files."""
     ok = decided.where("accepted").select("source_file")
-    kept = join_checked(lines, ok, "source_file", "left_semi", MAX_BROADCAST_FILES)
+    kept = lines.join(ok, "source_file", "left_semi")
     return typed_lines(kept)
 
 

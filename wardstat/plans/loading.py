@@ -87,13 +87,3 @@ def append_encounter_files(
     if database:
         publish_view(store, database)
     return store.table()
-
-
-def loaded_file_names(store: EncounterStore) -> DataFrame:
-    return store.loaded_files().select("source_file", "received_at", "lines", "load_id").orderBy(
-        "received_at", "source_file"
-    )
-
-
-def quarantine_report(store: EncounterStore) -> DataFrame:
-    return store.quarantined().select("source_file", "received_at", "lines", "reasons", F.col("load_id"))

@@ -8,8 +8,8 @@ Layout under the store's root (any Hadoop file system: HDFS, S3A, local):
   dictionary/<id>/    Parquet (column_name, folded, spelling): the spelling of each text value
   _commits/<n>.json   commit n: the segment, file-log and quarantine folders that make up the table
 
-A load writes its folders first and then creates the next commit file, which fails if another
-writer created it first. Readers use the highest commit, so a load that stops before its commit
+A load writes its folders first, then the next commit under a temporary name, and last renames it,
+which fails if another writer made that commit first. Readers use the highest commit, so a load that stops before its commit
 leaves the previous table in place, and a rerun redoes the whole load with no file lost or doubled.
 A full reload commits a list holding only its own segment, which replaces the table atomically.
 """
@@ -99,7 +99,9 @@ class EncounterStore:
         return self.latest() is not None
 
     def _write_commit(self, commit: Commit) -> None:
-        out = self._fs.create(self._commit_path(commit.number), False)
+        final = self._commit_path(commit.number)
+        draft = self._Path(f"{final.toString()}.{self.new_id()}.draft")
+        out = self._fs.create(draft, False)
         try:
             body = {
                 "segments": commit.segments,
@@ -110,6 +112,10 @@ class EncounterStore:
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
             out.close()
+        jvm, gateway = self.spark._jvm, self.spark.sparkContext._gateway
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        none = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        files.rename(self._fs.makeQualified(draft), self._fs.makeQualified(final), none)
 
     def new_id(self) -> str:
         return uuid.uuid4().hex
@@ -175,7 +181,7 @@ class EncounterStore:
             before.number + 1,
             [seg] if replace else before.segments + [seg],
             [flog] if replace else before.files + [flog],
-            before.quarantine + [quar],
+            [quar] if replace else before.quarantine + [quar],
             dic if dictionary is not None else (None if replace else before.dictionary),
         )
         self._write_commit(commit)

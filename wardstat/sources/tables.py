@@ -30,11 +30,6 @@ def read_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "encounters").select(*ENCOUNTER_COLUMNS)
 
 
-def conform_encounters(df: DataFrame) -> DataFrame:
-    """Casts a frame holding the eleven encounter columns to the stored types and order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENCOUNTER_SCHEMA.fields])
-
-
 def ensure_database(spark: SparkSession, name: str) -> None:
     """Creates the catalog database if missing and makes it current."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
@@ -97,12 +92,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared work folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def write_parquet_then_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes `df` to `path` (replacing its contents) and returns the table read back."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
