@@ -116,6 +116,14 @@ def test_failed_commit_leaves_table(spark, data_dir, monkeypatch):
 HEADER = "Patient_ID,Admit_Date,Discharge_Date,Diagnosis,Bed_Occupancy,Test,Doctor,Followup Date,Feedback,Billing Amount,Health Insurance Amount"
 
 
+LINE_COLUMNS = (
+    "source_file string, patient_id string, admit_date string, discharge_date string, diagnosis string, "
+    "bed_occupancy string, test string, doctor string, followup_date string, feedback string, "
+    "billing_amount string, health_insurance_amount string, extra_fields array<string>"
+)
+FILE_COLUMNS = "source_file string, received_at timestamp_ntz, header string"
+
+
 def _line(f, pid, admit="2023-01-01", bill="100", diag="Flu", doctor="Dr. A"):
     return (f, pid, admit, "2023-01-03", diag, "General", "MRI", doctor, "2023-02-01", "4.5", bill, "90", None)
 
@@ -146,9 +154,7 @@ def test_conflicts_resolve_in_arrival_order(spark):
             _line("g.csv", "9"),
             _line("h.csv", "7"), _line("h.csv", "7", bill="Rs. 40"),
         ],
-        "source_file string, patient_id string, admit_date string, discharge_date string, diagnosis string, "
-        "bed_occupancy string, test string, doctor string, followup_date string, feedback string, "
-        "billing_amount string, health_insurance_amount string, extra_fields array<string>",
+        LINE_COLUMNS,
     )
     stored = spark.createDataFrame([(9,)], "patient_id long")
     decided = {r["source_file"]: (r["accepted"], list(r["reasons"])) for r in ingest.decide_files(files, lines, stored).collect()}
@@ -163,3 +169,43 @@ def test_conflicts_resolve_in_arrival_order(spark):
     rows = {r["patient_id"]: r for r in table.collect()}
     assert set(rows) == {1, 2, 3, 4, 9}
     assert {rows[k]["diagnosis"] for k in rows} == {"FLU"} or {rows[k]["diagnosis"] for k in rows} == {"Flu"}
+
+
+def test_long_chain_of_overlapping_files(spark):
+    # Made-up daily exports: each repeats three patients of the day before.
+    files = spark.createDataFrame([(f"{i:02}.csv", dt.datetime(2024, 1, 1) + dt.timedelta(days=i), HEADER) for i in range(40)], FILE_COLUMNS)
+    lines = spark.createDataFrame([_line(f"{i:02}.csv", str(i * 3 + k)) for i in range(40) for k in range(6)], LINE_COLUMNS)
+    decided = {r["source_file"]: (r["accepted"], list(r["reasons"])) for r in ingest.decide_files(files, lines, None).collect()}
+    expected = brute.decide(files.toPandas(), lines.toPandas(), None)
+    assert decided == {f: (ok, reasons) for f, (ok, reasons, _) in expected.items()}
+
+
+def test_merge_takes_the_newest_line_per_patient(spark):
+    # Made-up corrections of stored patients 1 to 4.
+    day = dt.datetime(2024, 1, 1)
+    files = spark.createDataFrame([("b.csv", day, HEADER), ("a.csv", day, "?"), ("c.csv", day + dt.timedelta(days=1), HEADER)], FILE_COLUMNS)
+    lines = spark.createDataFrame(
+        [
+            _line("a.csv", "1", bill="10"), _line("b.csv", "1", bill="20"),  # same arrival: the greater name wins
+            _line("b.csv", "2", bill="30"), _line("c.csv", "2", bill=None), _line("c.csv", "2", bill="NA"),  # one typed row
+            _line("b.csv", "3", bill="40"), _line("c.csv", "3", bill="50"), _line("c.csv", "3", bill="60"),  # c differs: b stands
+            _line("c.csv", "4", admit="2023-02-30"), _line("c.csv", None),
+            _line("c.csv", "6", diag=" Flu "), _line("other.csv", "7"),
+        ],
+        LINE_COLUMNS,
+    )
+    store = _store(spark)
+    old = loading.load_encounter_files(
+        store,
+        spark.createDataFrame([("0.csv", day, HEADER)], FILE_COLUMNS),
+        spark.createDataFrame([_line("0.csv", str(k), bill="1") for k in range(1, 6)], LINE_COLUMNS),
+    )
+    assert old.count() == 5
+    for _ in range(2):
+        merged = loading.merge_corrected_encounters(store, files, lines).collect()
+        assert sorted((r.patient_id, r.billing_amount) for r in merged) == [(1, 20), (2, None), (3, 40), (4, 1), (5, 1), (6, 100)]
+        assert {r.diagnosis for r in merged if r.patient_id == 6} == {" Flu "}
+    left_out = spark.read.parquet(f"{store.root}/left_out/*").select("source_file", "patient_id", "reasons").distinct().collect()
+    assert sorted((r.source_file, r.patient_id or "", r.reasons) for r in left_out) == [
+        ("c.csv", "", ["blank_key"]), ("c.csv", "3", ["differing_rows"]), ("c.csv", "4", ["bad_date"]),
+    ]

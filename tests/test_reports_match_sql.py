@@ -49,6 +49,9 @@ TRENDS = [
     "followup_delay_distribution",
     "doctor_diagnosis_mix",
     "bed_occupancy_levels",
+    "dashboard_filter_summary",
+    "implausible_encounters",
+    "recreate_encounter_table",
 ]
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, reports, scorecards, trends
+from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, planning, reports, scorecards, trends
 from wardstat.sources import jdbc
 from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import EncounterStore
@@ -327,3 +327,33 @@ def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.run_all_reports(
         _enc(spark, tables_dir), new_run_dir(spark, "report-run"), f"{DATABASE}.{catalog.BED_TABLE}"
     )
+
+
+def merge_corrected_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges all delivered lines into a store that starts from the given encounter table."""
+    store = EncounterStore(spark, new_run_dir(spark, "encounter-store"))
+    store.initialize(base_segment=table_path(tables_dir, "encounters"))
+    return loading.merge_corrected_encounters(
+        store, _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows")
+    )
+
+
+def recreate_encounter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.recreate_encounter_table(_enc(spark, tables_dir), DATABASE)
+
+
+def dashboard_filter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    return dashboard.dashboard_filter_summary(_enc(spark, tables_dir), f"{DATABASE}.{dashboard.FILTER_TABLE}")
+
+
+def forecast_monthly_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.forecast_monthly_admissions(_enc(spark, tables_dir))
+
+
+def predict_length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.predict_length_of_stay(_enc(spark, tables_dir))
+
+
+def implausible_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.implausible_encounters(_enc(spark, tables_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,10 +13,13 @@ from wardstat.operators.spellings import apply_spellings, canonical_spellings
 from wardstat.plans import reports
 from wardstat.schema import ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA, TEXT_COLUMNS
 from wardstat.sources.store import EncounterStore
-from wardstat.sources.tables import describe, materialize, run_sql
+from wardstat.sources.tables import append_table, describe, ensure_database, materialize, reset_table, run_sql
 
 PREVIEW_ROWS = 6
 BED_TABLE = "bed_occupancy_analysis"
+ENCOUNTER_TABLE = "encounter_records"
+# Dates after this day are taken for typing errors.
+LAST_PLAUSIBLE_DAY = date(2025, 12, 31)
 
 # The first report, as a user would type it against the registered table.
 DEFAULT_ADHOC_SQL = """
@@ -42,8 +47,8 @@ def describe_encounters(enc: DataFrame) -> DataFrame:
 
 
 def preview_encounters(enc: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The n stored rows with the smallest patient keys (a top-n, no full sort)."""
-    return enc.orderBy("patient_id").limit(n)
+    """Any n stored rows, read from as few files as hold them."""
+    return enc.limit(n)
 
 
 def normalize_encounter_spellings(store: EncounterStore) -> DataFrame:
@@ -80,3 +85,28 @@ def rebuild_bed_occupancy_table(enc: DataFrame, name: str = BED_TABLE) -> DataFr
 def adhoc_encounter_sql(spark: SparkSession, enc: DataFrame, text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Runs a user's Spark SQL with the encounter table registered as the view `encounters`."""
     return run_sql(spark, text, {"encounters": enc})
+
+
+def recreate_encounter_table(enc: DataFrame, database: str, name: str = ENCOUNTER_TABLE) -> DataFrame:
+    """Makes `database` current, replaces its table `name` by an empty one of declared types, and fills it."""
+    spark = enc.sparkSession
+    ensure_database(spark, database)
+    reset_table(spark, name)
+    append_table(enc, name)
+    return spark.table(name)
+
+
+def implausible_encounters(enc: DataFrame, last_day: date = LAST_PLAUSIBLE_DAY) -> DataFrame:
+    """Encounters whose dates or amounts contradict each other or lie after `last_day`, with all findings.
+
+    A missing value contradicts nothing; equal dates and equal amounts are plausible.
+    """
+    late = F.greatest("admit_date", "discharge_date", "followup_date") > F.lit(last_day)
+    findings = [
+        ("discharge_before_admit", F.col("discharge_date") < F.col("admit_date")),
+        ("followup_before_discharge", F.col("followup_date") < F.col("discharge_date")),
+        ("future_date", late),
+        ("insured_above_billed", F.col("health_insurance_amount") > F.col("billing_amount")),
+    ]
+    problems = F.array_compact(F.array(*[F.when(found, F.lit(code)) for code, found in findings]))
+    return enc.select("patient_id", problems.alias("problems")).where(F.size("problems") > 0)

@@ -15,7 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.functions.exprs import count_where, followup_delay, month_key, net_amount, stay_days
+from wardstat.operators.grouping import ci_aggregate
 from wardstat.plans import catalog, charts, findings, reports
+from wardstat.schema import FOLLOWUP_DAYS
+from wardstat.sources.tables import materialize
+
+FILTER_TABLE = "encounter_filter_summary"
 
 REPORTS = {
     "monthly_admissions": reports.monthly_admissions,
@@ -93,3 +99,31 @@ def run_all_reports(enc: DataFrame, out_dir: str, bed_table: str = catalog.BED_T
         for name in datasets
     ]
     return reduce(DataFrame.unionByName, index)
+
+
+def dashboard_filter_summary(enc: DataFrame, name: str = FILTER_TABLE) -> DataFrame:
+    """Stores counts and sums per month, diagnosis, bed type and test as the catalog table `name`.
+
+    Every figure adds up (or takes the maximum) over rows, so stays, coverage and follow-ups under any
+    filter on the four columns come from this table alone.
+    """
+    stay, delay = stay_days(), followup_delay()
+    figures = {
+        "encounters": ("sum", F.count("*")),
+        "stays": ("sum", F.count(stay)),
+        "stay_days": ("sum", F.sum(stay)),
+        "max_stay": ("max", F.max(stay)),
+        "bills": ("sum", F.count("billing_amount")),
+        "total_billing": ("sum", F.sum("billing_amount")),
+        "total_insurance": ("sum", F.sum("health_insurance_amount")),
+        "net_bills": ("sum", F.count(net_amount())),
+        "net_revenue": ("sum", F.sum(net_amount())),
+        "followups": ("sum", F.count("followup_date")),
+        "timed_followups": ("sum", F.count(delay)),
+        "delay_days": ("sum", F.sum(delay)),
+        "early_followups": ("sum", count_where(delay < FOLLOWUP_DAYS)),
+        "late_followups": ("sum", count_where(delay > FOLLOWUP_DAYS)),
+    }
+    text = ["diagnosis", "bed_occupancy", "test"]
+    materialize(ci_aggregate(enc, [("month", month_key("admit_date")), *text], text, figures), name)
+    return enc.sparkSession.table(name)

@@ -38,12 +38,10 @@ from wardstat.functions.parsing import (
 )
 from wardstat.operators.spellings import apply_spellings, canonical_spellings
 from wardstat.schema import ENCOUNTER_COLUMNS, TEXT_COLUMNS
-from wardstat.sources.tables import shared_dir
+from wardstat.sources.tables import new_run_dir, shared_dir
 
 FIELDS = ENCOUNTER_COLUMNS
 DATE_FIELDS = ["admit_date", "discharge_date", "followup_date"]
-REASONS = ["header", "bad_date", "bad_number", "too_long", "blank_key", "repeated_key", "known_key"]
-
 
 
 def read_encounter_csv(lines: DataFrame) -> DataFrame:
@@ -109,21 +107,27 @@ def profile_encounter_rows(lines: DataFrame) -> DataFrame:
     ).select("column_name", F.col("filled").cast("long"), F.col("total_lines").cast("long"))
 
 
+def line_rules() -> dict[str, Column]:
+    """The rules a line breaks by itself, by problem code."""
+    return {
+        "bad_date": bad_date("admit_date") | bad_date("discharge_date"),
+        "bad_number": bad_number("billing_amount", True)
+        | bad_number("health_insurance_amount", True)
+        | bad_number("feedback", False),
+        "too_long": too_long("bed_occupancy") | too_long("diagnosis") | too_long("test") | too_long("doctor"),
+        "blank_key": key_value("patient_id").isNull(),
+    }
+
+
+def line_faults() -> Column:
+    """Codes of all rules that a line breaks by itself."""
+    return _codes(list(line_rules().items()))
+
+
 def line_flags(lines: DataFrame) -> DataFrame:
     """Each line with its parsed key and one boolean per line-level rule."""
-    return lines.select(
-        "*",
-        key_value("patient_id").alias("_key"),
-        (bad_date("admit_date") | bad_date("discharge_date")).alias("_bad_date"),
-        (
-            bad_number("billing_amount", True)
-            | bad_number("health_insurance_amount", True)
-            | bad_number("feedback", False)
-        ).alias("_bad_number"),
-        (too_long("bed_occupancy") | too_long("diagnosis") | too_long("test") | too_long("doctor")).alias(
-            "_too_long"
-        ),
-    ).withColumn("_blank_key", F.col("_key").isNull())
+    rules = [broken.alias(f"_{code}") for code, broken in line_rules().items()]
+    return lines.select("*", key_value("patient_id").alias("_key"), *rules)
 
 
 def _codes(flags: list[tuple[str, Column]]) -> Column:
@@ -196,8 +200,12 @@ def order_files(files: DataFrame) -> DataFrame:
     )
 
 
-# Rounds between checkpoints of the conflict resolution, to keep its lineage short.
-CHECKPOINT_EVERY = 4
+def _one_key_per_holders(contested: DataFrame) -> DataFrame:
+    """`contested` without keys held by the same files as another key: they decide nothing further."""
+    holders = contested.groupBy("_key").agg(
+        F.bit_xor(F.xxhash64("_ord")).alias("_a"), F.bit_xor(F.xxhash64(F.lit("_ord"), "_ord")).alias("_b"), F.count("*").alias("_n")
+    )
+    return contested.join(holders.groupBy("_a", "_b", "_n").agg(F.min("_key").alias("_key")), "_key", "left_semi")
 
 
 def _resolve_conflicts(contested: DataFrame) -> DataFrame:
@@ -208,44 +216,27 @@ def _resolve_conflicts(contested: DataFrame) -> DataFrame:
     conflict with each other) and rejects the remaining holders of their keys; the earliest
     remaining file always wins, so each round settles at least one file.
 
-    Figures per key are windows partitioned by key, whose partitions hold one row per file that
-    holds the key. Figures per file are aggregates with map-side combining, joined back as a
-    table of one row per file, so a file holding a large share of the keys never gathers them
-    in one task.
+    Every round is one write to the shared folder, which the next round reads, so a round costs the same
+    however many came before. A key's window holds one row per file with that key. Figures per file are
+    aggregates with map-side combining, so a file holding a large share of the keys never gathers
+    them in one task.
     """
+    spark = contested.sparkSession
+    run = new_run_dir(spark, "file-conflicts")
     by_key = Window.partitionBy("_key")
-    rejected = contested.select("_ord").where(F.lit(False))
-    undecided = contested.select("_key", "_ord").cache()
-    held = [undecided]
-    remaining = undecided.count()
-    rounds = 0
-    while remaining > 0:
-        rounds += 1
-        first = undecided.withColumn("_first", (F.col("_ord") == F.min("_ord").over(by_key)).cast("int"))
-        wins = first.groupBy("_ord").agg(F.min("_first").alias("_wins"))
-        marked = first.join(wins, "_ord").withColumn("_taken", F.max("_wins").over(by_key))
-        verdict = marked.groupBy("_ord").agg(
-            F.max("_wins").alias("_wins"),
-            F.max(((F.col("_taken") == 1) & (F.col("_wins") == 0)).cast("int")).alias("_loses"),
+    undecided, rounds = _one_key_per_holders(contested).select("_key", "_ord"), []
+    while not rounds or not undecided.isEmpty():
+        first = undecided.withColumn("_first", F.min("_ord").over(by_key))
+        wins = first.groupBy("_ord").agg(F.every(F.col("_first") == F.col("_ord")).alias("_wins"))
+        against = first.join(wins.withColumnRenamed("_ord", "_first"), "_first")
+        verdict = against.groupBy("_ord").agg(
+            F.every(F.col("_first") == F.col("_ord")).alias("_wins"),
+            F.some((F.col("_first") != F.col("_ord")) & F.col("_wins")).alias("_loses"),
         )
-        verdict = verdict.cache()
-        losers = verdict.where(F.col("_loses") == 1).select("_ord")
-        open_files = verdict.where((F.col("_wins") == 0) & (F.col("_loses") == 0)).select("_ord")
-        following = undecided.join(open_files, "_ord", "left_semi")
-        rejected = rejected.unionByName(losers)
-        if rounds % CHECKPOINT_EVERY == 0:
-            shared_dir(following.sparkSession)
-            following, rejected = following.checkpoint(), rejected.checkpoint()
-        else:
-            following, rejected = following.cache(), rejected.cache()
-        held += [verdict, following, rejected]
-        remaining = following.count()
-        undecided = following
-    shared_dir(contested.sparkSession)
-    result = rejected.distinct().checkpoint()
-    for df in held:
-        df.unpersist()
-    return result
+        rounds.append(f"{run}/{len(rounds)}")
+        undecided.join(verdict, "_ord").write.parquet(rounds[-1])
+        undecided = spark.read.parquet(rounds[-1]).where("not _wins and not _loses").select("_key", "_ord")
+    return spark.read.parquet(*rounds).where("_loses").select("_ord").distinct()
 
 
 def file_figures(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -375,8 +366,8 @@ def file_quality_report(files: DataFrame, lines: DataFrame, encounters: DataFram
     )
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Lines converted to the stored types: blanks null, unparseable follow-up dates null."""
+def typed_lines(lines: DataFrame, *others: Column) -> DataFrame:
+    """Lines converted to the stored types, then `others`: blanks null, unparseable follow-up dates null."""
     return lines.select(
         key_value("patient_id").alias("patient_id"),
         parse_date("admit_date").alias("admit_date"),
@@ -386,6 +377,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         rating_value("feedback").alias("feedback"),
         amount_value("billing_amount").alias("billing_amount"),
         amount_value("health_insurance_amount").alias("health_insurance_amount"),
+        *others,
     )
 
 

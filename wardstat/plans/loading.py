@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.functions.parsing import key_value
 from wardstat.operators.spellings import canonical_spellings
-from wardstat.plans.ingest import accepted_rows, decide_files, file_log, unify_spellings
+from wardstat.plans.ingest import accepted_rows, decide_files, file_log, line_faults, typed_lines, unify_spellings
+from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import EncounterStore
 
 
@@ -87,3 +89,30 @@ def append_encounter_files(
     if database:
         publish_view(store, database)
     return store.table()
+
+
+def merge_corrected_encounters(store: EncounterStore, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Merges delivered lines into the table: per patient the line of the latest file replaces the stored row.
+
+    Lines with a bad date, number, text length or key are left out, and so are all lines of a patient for
+    whom one file gives differing rows. They go to `left_out/<id>` of the store with their reasons. The
+    stored table is replaced in one commit; merging the same files again changes nothing.
+    """
+    sent = lines.join(files.select("source_file", "received_at"), "source_file").withColumn("reasons", line_faults())
+    source = F.struct("received_at", "source_file").alias("source")
+    row = F.struct(*ENCOUNTER_COLUMNS)
+    typed = typed_lines(sent.where(F.size("reasons") == 0), source)
+    per_file = typed.groupBy("patient_id", "source").agg(F.min(row).alias("row"), F.max(row).alias("other"))
+    agree = F.col("row").eqNullSafe(F.col("other"))
+    newest = per_file.where(agree).groupBy("patient_id").agg(F.max_by("row", "source").alias("row"))
+
+    torn = per_file.where(~agree).select(F.col("patient_id").alias("_key"), "source.source_file", F.lit(True).alias("_torn"))
+    keyed = sent.withColumn("_key", key_value("patient_id")).join(torn, ["source_file", "_key"], "left")
+    faults = F.when(F.col("_torn") & (F.size("reasons") == 0), F.array(F.lit("differing_rows"))).otherwise(F.col("reasons"))
+    left_out = keyed.withColumn("reasons", faults).where(F.size("reasons") > 0).drop("_key", "_torn")
+    left_out.write.parquet(store.folder("left_out", store.new_id()))
+
+    both = store.table().alias("old").join(newest.alias("new"), "patient_id", "full_outer")
+    value = [F.when(F.col("new.row").isNotNull(), F.col(f"new.row.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ENCOUNTER_COLUMNS[1:]]
+    store.rewrite(both.select("patient_id", *value))
+    return store.table()

@@ -36,21 +36,32 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     spark.catalog.setCurrentDatabase(name)
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drops the catalog table or view `name` if there is one."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
+
+
 def reset_table(spark: SparkSession, name: str, schema: T.StructType = ENCOUNTER_SCHEMA) -> None:
-    """Drops a catalog table and recreates it empty with the given schema, as Parquet."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
+    """Drops a catalog table and recreates it empty with the given schema, as Parquet in a new folder."""
+    drop_table(spark, name)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{new_run_dir(spark, 'table')}'")
 
 
 def append_table(df: DataFrame, name: str) -> None:
-    """Appends rows to a catalog table, binding columns by name."""
-    target = df.sparkSession.table(name).columns
-    df.select(*target).write.mode("append").format("parquet").saveAsTable(name)
+    """Appends rows to a catalog table, binding columns by name, case ignored."""
+    df.select(*df.sparkSession.table(name).columns).write.insertInto(name)
 
 
 def materialize(df: DataFrame, name: str) -> None:
-    """Replaces a catalog table with the rows of `df`."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    """Replaces a catalog table with the rows of `df`, which are written in full before the switch."""
+    spark = df.sparkSession
+    folder = new_run_dir(spark, "table")
+    df.write.parquet(folder)
+    drop_table(spark, name)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
 
 
 def run_sql(spark: SparkSession, text: str, views: dict[str, DataFrame]) -> DataFrame:
