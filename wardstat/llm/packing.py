@@ -31,6 +31,12 @@ SIZES = (256, 512, 1024, 2048)
 END_ID = 1
 STEP_IDS = 1 << 16
 HELD = 4_000_000
+# Bytes of text tokenized at once: large blocks look up fewer recurring words.
+BLOCK = 1_000_000
+# Latin, Greek and Cyrillic letters lie below this character; every Unicode version agrees on them.
+LETTERS_END = "\u0530"
+# What byte-level tokenizers write for a space.
+SPACE_SYMBOL = "\u0120"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, sequence_size int, step_group long"
 
 
@@ -45,10 +51,29 @@ def word_tokenizer(path: str) -> ByContent:
 
     Kept for a worker's later tasks.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
-    return ByContent(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else [])
+    normalizer, model = tokenizer.normalizer, tokenizer.model
+    symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def compute(texts: list[str]) -> list[list[int]]:
+        # Words of letters alone go straight to the model, as the steps before it leave them whole.
+        found: list = [None] * len(texts)
+        plain = [i for i, x in enumerate(texts) if x.isalpha() and max(x) < LETTERS_END]
+        normal = normalizer.normalize_str(" ".join([texts[i] for i in plain])).split(" ") if plain else []
+        plain = [(i, x) for i, x in zip(plain, normal, strict=True) if x.isalpha()]
+        if plain:
+            mapped = symbols.pre_tokenize_str(" ".join([x for _, x in plain]))[0][0].split(SPACE_SYMBOL)
+            for (i, _), word in zip(plain, mapped, strict=True):
+                found[i] = [token.id for token in model.tokenize(word)]
+        rest = [i for i, x in enumerate(found) if x is None]
+        if rest:
+            for i, x in zip(rest, tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
+                found[i] = x.ids
+        return found
+
+    return ByContent(compute)
 
 
 def token_ids(data: np.ndarray, bounds: np.ndarray, by_word: ByContent) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
         for batch in batches:
             data, bounds = utf8(batch.column(1))
-            for begin, stop in blocks(np.diff(bounds)):
+            for begin, stop in blocks(np.diff(bounds), BLOCK):
                 own = bounds[begin : stop + 1]
                 ids, ends = token_ids(data[own[0] : own[-1]], own - own[0], by_word)
                 held.append((batch.column(0).slice(begin, stop - begin), ids, np.diff(ends)))
