@@ -1,6 +1,7 @@
 """Quality, fingerprints, main text and the pipeline on made-up texts."""
 
 import hashlib
+import random
 
 import corpus_pipeline
 from wardstat.llm.fingerprints import fingerprint_edits
@@ -34,6 +35,17 @@ def test_edits(spark, corpus):
     assert fingerprint_edits(corpus).count() == corpus.count()
 
 
+def test_edits_of_short_texts(spark):
+    """Half of each text stays, so about half of its fingerprint does; a shared stretch of 23 bytes always shows."""
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=size)) for size in range(30, 241)]
+    found = fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(0 < x.near_edited < 1 for x in found if x.n_chars >= 46)
+    for low, high in ((30, 60), (60, 120), (120, 241)):
+        near = [x.near_edited for x in found if low <= x.n_chars < high]
+        assert 0.3 < sum(near) / len(near) < 0.6
+
+
 def test_main_text_of_unseen_layouts():
     shared = total = 0
     pages = [page(seed) for seed in range(9000, 9150)]

@@ -1,8 +1,8 @@
 """Fingerprint texts by winnowing, and measure how fingerprints react to an edit.
 
-Hashes of all 20-byte grams are taken; of each window of 100 of them the least is kept, the rightmost of
-equals, with its place. Any stretch of at least 119 bytes that two texts share puts a hash into both
-fingerprints.
+Hashes of all 8-byte grams are taken; of each window of 16 of them the least is kept, the rightmost of
+equals, with its place. Any stretch of at least 23 bytes that two texts share puts a hash into both
+fingerprints, so that texts of a line or two can be compared as well.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.windows import BYTE_CODES, RollingHash, anchor_ranges, blocks, utf8
 
-GRAM = 20
-WINDOW = 100
+GRAM = 8
+WINDOW = 16
 SCHEMA = "{} long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
@@ -56,7 +56,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 def written(fingerprint: tuple[np.ndarray, np.ndarray]) -> str:
     """`hash@place` of each kept gram, in text order."""
-    return " ".join(f"{h:08x}@{p}" for h, p in zip(fingerprint[0].tolist(), fingerprint[1].tolist()))
+    hashes = fingerprint[0].astype(">u4").tobytes().hex(" ", 4).split()
+    return " ".join(map("@".join, zip(hashes, map(str, fingerprint[1].tolist()))))
 
 
 def with_following(docs: DataFrame) -> DataFrame:
