@@ -64,6 +64,19 @@ def test_main_text_of_odd_pages(spark):
     assert found[1] == "A & B one two three four" and found[2] == found[3] == ""
 
 
+def test_main_text_after_tags_left_open():
+    """Made-up pages: what follows an element without an end tag is still read."""
+    story = "<article>" + "".join(f"<p>The ward was quiet on day {i}, and the nurses had time to write their notes.</p>" for i in range(8)) + "</article>"
+    nav = '<nav><a href="/">Home</a> <a href="/b">More</a></nav>'
+    pages = [f"<html><head><title>Ward</title></head><body>{nav}{story}</body></html>", f"<html><head><title>Ward</title><meta charset=utf-8><body>{nav}{story}"]
+    pages += [f"<html><body>{nav}<div><{tag}>Go</div>{story}</body></html>" for tag in ("button", "object", "svg")]
+    pages += [f"<html><body>{nav}<select><option>One<option>Two{story}</body></html>", f"<html><body>{nav}<button>Go{story}<button>Stop</button></body></html>"]
+    pages += [f"<html><body>{nav}<button><div>Go</div></button>{story}</body></html>"]
+    texts = main_texts(pages, train_pages())
+    assert texts[0].count("The ward was quiet") == 8 and set(texts) == {texts[0]}
+    assert main_texts([f"<body><script>{story}"], train_pages()) == [""]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

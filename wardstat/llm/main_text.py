@@ -9,6 +9,7 @@ gain outweighs what they lose, and nothing stays inside an element that goes.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -24,8 +25,10 @@ TOKEN = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PARTS = re.compile(r"[a-z]+")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+#: Elements that hold raw text, which only their own end tag ends.
+RAW = set("script style iframe title textarea".split())
 #: Elements whose content is no text of the page.
-SKIPPED = set("script style noscript template svg math iframe object canvas head title button select textarea audio video".split())
+SKIPPED = RAW | set("noscript template svg math object canvas button select audio video".split())
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements within a line; all others start a block.
@@ -44,6 +47,48 @@ PROSE = {"p", "blockquote", "pre", "figcaption"}
 BATCH = 500
 
 
+def skipped_parts(tokens: list[re.Match], size: int) -> dict[int, int]:
+    """Where the skipped elements of a page of `size` characters end, by the places where they start.
+
+    Raw text without an end tag goes on to the end of the page. Any other element that is never closed, or
+    only by the end of one around it, goes on to the next block, so that no text after it is lost.
+    """
+    ends: dict[int, int] = {}
+    open_tags: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
+    raw, begun = None, []  # begun: skipped elements that no block has followed yet
+    for match in tokens:
+        closing, tag = match[1], (match[2] or "").lower()
+        if raw:
+            if closing and tag == raw[0]:
+                ends[raw[1]], raw = match.end(), None
+            continue
+        if not tag or tag in INLINE or tag in VOID or tag == "head" or (not closing and match[3].endswith("/")):
+            continue
+        start = match.start()
+        if not closing and tag in RAW:
+            raw, ends[start] = (tag, start), size
+            continue
+        if tag not in ("option", "optgroup"):
+            ends.update(dict.fromkeys(begun, start))
+            begun = []
+        # Buttons and selections hold none of their kind: a new one ends the open one.
+        if count[tag] and (closing or tag in ("button", "select")):
+            name, place = "", 0
+            while name != tag:
+                name, place = open_tags.pop()
+                count[name] -= 1
+            if closing and tag in SKIPPED:
+                ends[place] = match.end()
+        if not closing:
+            open_tags.append((tag, start))
+            count[tag] += 1
+            if tag in SKIPPED:
+                ends[start] = size
+                begun.append(start)
+    return ends
+
+
 class Page:
     """A page's block elements, in order, and the text runs that they hold."""
 
@@ -54,20 +99,20 @@ class Page:
         self.own, self.linked, self.children, self.marked = [0], [0], [0], [False]
         self.runs: list[tuple[int, str]] = []  # a run of element -1 is the edge of a block
         open_tags: list[tuple[str, int]] = [("", 0)]
-        links, at, skip = 0, 0, ""
-        for match in TOKEN.finditer(html):
-            closing, tag = match[1], (match[2] or "").lower()
-            if skip and not (closing and tag == skip):
-                continue
+        links, at = 0, 0
+        tokens = list(TOKEN.finditer(html))
+        skipped = skipped_parts(tokens, len(html))
+        for match in tokens:
             start, end = match.span()
-            if start > at and not skip:
+            if start < at:
+                continue
+            closing, tag = match[1], (match[2] or "").lower()
+            if start > at:
                 self.add(open_tags[-1][1], html[at:start], links)
             at = end
-            if skip:
-                skip = ""
-            elif not tag:
+            if not tag or tag == "head":  # what a head may hold is skipped or empty; other text is the body's
                 continue
-            elif closing:
+            if closing:
                 for depth in range(len(open_tags) - 1, 0, -1):
                     if open_tags[depth][0] == tag:
                         links -= sum(x[0] == "a" for x in open_tags[depth:])
@@ -78,7 +123,7 @@ class Page:
                 if tag not in INLINE:
                     self.runs.append((-1, " "))
             elif tag in SKIPPED:
-                skip = "" if match[3].endswith("/") else tag
+                at = skipped.get(start, end)
             else:
                 if tag not in INLINE:
                     self.runs.append((-1, " "))
@@ -96,7 +141,7 @@ class Page:
                             break
                 open_tags.append((tag, self.element(open_tags[-1][1], tag, match[3], mark)))
                 links += tag == "a"
-        if at < len(html) and not skip:
+        if at < len(html):
             self.add(open_tags[-1][1], html[at:], links)
 
     def add(self, element: int, text: str, links: int) -> None:
