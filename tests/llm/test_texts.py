@@ -77,6 +77,12 @@ def test_main_text_after_tags_left_open():
     assert main_texts([f"<body><script>{story}"], train_pages()) == [""]
 
 
+def test_main_text_outside_elements():
+    bare = "The ward was quiet all day, and the nurses had time to write their notes."
+    pages = [f"{bare} <b>So</b> they did.<p>{bare}</p>{bare}", f"{bare} 1 < 2"]
+    assert main_texts(pages, train_pages()) == [f"{bare} So they did. {bare} {bare}", f"{bare} 1 < 2"]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -43,7 +43,8 @@ CLUTTER = set(
     replies responses share sharing social tags meta byline pagination pager author toolbar complementary contentinfo dialog""".split()
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-PROSE = {"p", "blockquote", "pre", "figcaption"}
+#: The empty name is that of text outside all elements.
+PROSE = {"", "p", "blockquote", "pre", "figcaption"}
 BATCH = 500
 
 
@@ -92,12 +93,13 @@ def skipped_parts(tokens: list[re.Match], size: int) -> dict[int, int]:
 class Page:
     """A page's block elements, in order, and the text runs that they hold."""
 
-    __slots__ = ("parent", "tag", "content", "clutter", "own", "linked", "children", "runs", "marked")
+    __slots__ = ("parent", "tag", "content", "clutter", "own", "linked", "children", "runs", "marked", "bare")
 
     def __init__(self, html: str, mark: str | None = None):
         self.parent, self.tag, self.content, self.clutter = [-1], [""], [0], [0]
         self.own, self.linked, self.children, self.marked = [0], [0], [0], [False]
         self.runs: list[tuple[int, str]] = []  # a run of element -1 is the edge of a block
+        self.bare = 0  # the block of text outside all elements that is being read
         open_tags: list[tuple[str, int]] = [("", 0)]
         links, at = 0, 0
         tokens = list(TOKEN.finditer(html))
@@ -146,6 +148,12 @@ class Page:
 
     def add(self, element: int, text: str, links: int) -> None:
         text = unescape(text) if "&" in text else text
+        if not element:
+            if self.runs and self.runs[-1][0] < 0:
+                self.bare = 0
+            if not self.bare and text.strip():
+                self.bare = self.element(0, "", "", None)
+            element = self.bare
         self.runs.append((element, text))
         size = len(text) if text.strip() else 0
         self.own[element] += size
@@ -205,10 +213,10 @@ class Page:
                 gain[i] += odds[i] * (self.own[i] + 0.5 * text[i])
                 text[self.parent[i]] += text[i]
                 gain[self.parent[i]] += max(0.0, gain[i])
-        stays = [True] * n
+        stays, plain = [True] * n, not any(self.tag)  # a text without elements stays whole
         for i in range(1, n):
-            stays[i] = gain[i] > 0 and stays[self.parent[i]]
-        stays[0] = n == 1
+            stays[i] = plain or (gain[i] > 0 and stays[self.parent[i]])
+        stays[0] = False
         parts = [text if i < 0 or stays[i] else " " for i, text in self.runs]
         return " ".join("".join(parts).split())
 
