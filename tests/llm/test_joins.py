@@ -61,3 +61,10 @@ def test_vectors(spark, tile):
     assert {x.vec_id: (x.n_links, x.component_id) for x in found} == expected
     assert all(x.kept == (x.vec_id == x.component_id) for x in found)
     assert near_equal_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_just_below_the_threshold(spark):
+    rows = [(label, [1.0, 0.0], label) for label in (0, 1)]
+    rows += [(2 + label, [math.cos(x), math.sin(x)], label) for label, x in enumerate((math.acos(0.98 - 5e-10), math.acos(0.98 + 5e-10)))]
+    found = near_equal_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {x.vec_id: x.n_links for x in found} == {0: 0, 2: 0, 1: 1, 3: 1}

@@ -3,7 +3,8 @@
 Vectors are scaled to length one and turned so that the directions of most variance come first. They are
 cut into tiles along the first one; only tiles within reach of the threshold meet. A pair of tiles adds up
 products of leading dimensions and bounds the rest by the norms of what is left of both vectors, so most
-pairs drop out before all dimensions are read. Survivors are settled by their full cosine.
+pairs drop out before all dimensions are read. Survivors too near the threshold for rounding are settled by
+the cosine of the vectors as given.
 
 Equal vectors are one class and travel once, so a vector that fills a third of the table costs one row.
 """
@@ -52,8 +53,9 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(covariance)[1][:, ::-1]
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row of a, row of b) of unit vectors in PCA order whose product reaches `similar`."""
+def close_pairs(a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (row of a, row of b, product) of unit vectors in PCA order whose product reaches `similar`,
+    or misses it by no more than SLACK."""
     rest_a, rest_b = (np.sqrt(np.maximum(np.cumsum((x**2)[:, ::-1], axis=1)[:, ::-1], 0)) for x in (a, b))
     width, done = a.shape[1], min(STEPS[0], a.shape[1])
     so_far = a[:, :done] @ b[:, :done].T
@@ -71,7 +73,13 @@ def close_pairs(a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarra
         left = rest_a[i, stop] * rest_b[j, stop] if stop < width else 0
         keep = so_far + left >= similar - SLACK
         i, j, so_far, done = i[keep], j[keep], so_far[keep], stop
-    return i, j
+    return i, j, so_far
+
+
+def reaches(a: np.ndarray, b: np.ndarray, similar: float) -> np.ndarray:
+    """Whether the cosine of each row of a with the same row of b is at least `similar`."""
+    dot, aa, bb = (np.einsum("ij,ij->i", x, y) for x, y in ((a, b), (a, a), (b, b)))
+    return dot >= similar * np.sqrt(aa) * np.sqrt(bb)
 
 
 def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", similar: float = SIMILAR, tile: int = TILE) -> DataFrame:
@@ -106,17 +114,21 @@ def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     meets = meets.groupBy("x.label", "x.cell").agg(F.collect_list(F.struct("y.cell", "y.tiles")).alias("near"))
     others = F.expr("flatten(transform(near, c -> transform(sequence(0L, c.tiles - 1), t -> struct(c.cell as cell, t as tile))))")
     own = F.struct("cell", "tile")
-    spread = placed.join(meets, ["label", "cell"]).select("label", "class", "copies", "unit", own.alias("own"), F.explode(others).alias("other"))
-    spread = spread.select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("is_low"), "class", "copies", "unit")
+    spread = placed.join(meets, ["label", "cell"]).select("label", "class", "copies", "v", own.alias("own"), F.explode(others).alias("other"))
+    spread = spread.select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("is_low"), "class", "copies", "v")
 
     def compare(table: pa.Table) -> pa.Table:
         low, ids, copies = (table.column(x).to_numpy() for x in ("is_low", "class", "copies"))
-        turned = matrix(table.column("unit").combine_chunks()) @ axes
+        given = matrix(table.column("v").combine_chunks())
+        turned = given / np.linalg.norm(given, axis=1, keepdims=True) @ axes
         a, b = np.flatnonzero(low), np.flatnonzero(~low)
         if table.column("low")[0] == table.column("high")[0]:
             b = a
-        i, j = close_pairs(turned[a], turned[b], similar)
-        i, j = a[i], b[j]
+        i, j, product = close_pairs(turned[a], turned[b], similar)
+        i, j, sure = a[i], b[j], product > similar + SLACK
+        for part in np.array_split(np.flatnonzero(~sure), (~sure).sum() // 100_000 + 1):
+            sure[part] = reaches(given[i[part]], given[j[part]], similar)
+        i, j = i[sure], j[sure]
         if a is b:
             i, j = i[i < j], j[i < j]
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
