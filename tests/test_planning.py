@@ -33,6 +33,13 @@ def test_predicted_stays_beat_the_mean(spark, data_dir, scale):
     assert error <= 0.98 * sum((mean - r.actual_stay) ** 2 for r in known)
 
 
+def test_forecast_counts_all_earlier_years(spark, data_dir):
+    enc = read_encounters(spark, f"{data_dir}/odd")
+    old = enc.where(F.year("admit_date") == 2023).withColumns({"admit_date": F.add_months("admit_date", -96), "diagnosis": F.lit("Last seen in 2015")})
+    rows = forecast_monthly_admissions(enc.unionByName(old)).where("diagnosis = 'Last seen in 2015'").collect()
+    assert len(rows) == 12 and sum(r.forecast for r in rows) > 0
+
+
 def test_forecasts_of_an_empty_table(spark, data_dir):
     none = read_encounters(spark, f"{data_dir}/odd").limit(0)
     assert forecast_monthly_admissions(none).count() == predict_length_of_stay(none).count() == 0

@@ -11,7 +11,7 @@ from wardstat.functions.exprs import stay_days
 from wardstat.operators.grouping import ci_aggregate
 
 FORECAST_YEAR = 2024
-# Years before the forecast that count; older ones tell little about today's volume.
+# Years before the forecast that count in full; older ones tell less about today's volume.
 YEARS_BACK = 3
 # What is known at admission and moves the length of stay.
 STAY_FACTORS = ["diagnosis", "bed_occupancy", "test"]
@@ -22,24 +22,24 @@ PRIOR_ROWS = 20
 def forecast_monthly_admissions(enc: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """Expected and actual admissions per month of `year` and diagnosis admitted before it.
 
-    The forecast is the group's mean count in the same month of the last three years, skipping years
-    before the table's first admission.
+    The forecast is the group's mean count in the same month of all earlier years with admissions. The last
+    three weigh the same; the weight of older ones falls with the fourth power of their age.
     """
     admitted = enc.select("diagnosis", F.year("admit_date").alias("y"), F.month("admit_date").alias("m")).where(F.col("y") <= year)
     counts = ci_aggregate(admitted, ["diagnosis", "y", "m"], ["diagnosis"], {"n": ("sum", F.count("*"))})
     past = F.col("y") < year
-    recent = past & (F.col("y") >= year - YEARS_BACK)
-    years = counts.where(recent).agg(F.greatest(F.count_distinct("y"), F.lit(1)).alias("years"))
+    weight = F.pow(YEARS_BACK / F.greatest(year - F.col("y"), F.lit(YEARS_BACK)), F.lit(4))
+    years = counts.where(past).select("y").distinct().agg(F.sum(weight).alias("years"))
     groups = counts.where(past).groupBy(F.lower("diagnosis").alias("k")).agg(F.min("diagnosis").alias("diagnosis"))
     months = groups.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("m"))
     figures = counts.groupBy(F.lower("diagnosis").alias("fk"), F.col("m").alias("fm")).agg(
-        F.sum(F.when(recent, F.col("n"))).alias("seen"), F.sum(F.when(F.col("y") == year, F.col("n"))).alias("actual")
+        F.sum(F.when(past, weight * F.col("n"))).alias("seen"), F.sum(F.when(F.col("y") == year, F.col("n"))).alias("actual")
     )
     found = months.join(figures, F.col("k").eqNullSafe(F.col("fk")) & (F.col("m") == F.col("fm")), "left")
     return found.join(F.broadcast(years)).select(  # one row
         F.format_string("%04d-%02d", F.lit(year), "m").alias("month"),
         "diagnosis",
-        (F.coalesce("seen", F.lit(0)) / F.col("years")).cast("double").alias("forecast"),
+        (F.coalesce("seen", F.lit(0.0)) / F.col("years")).cast("double").alias("forecast"),
         F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
     )
 
