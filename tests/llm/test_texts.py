@@ -23,6 +23,7 @@ def test_quality_of_odd_rows(spark, corpus):
     no_labels = spark.createDataFrame([], "doc_id long, quality int")
     found = score(corpus, train(corpus, no_labels)).collect()
     assert len(found) == corpus.count() and all(0 <= x.score <= 1 for x in found)
+    assert all(x.predicted == 1 for x in found)
 
 
 def test_edits(spark, corpus):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit the classifier on at most `sample` labelled documents, chosen by a hash of their ids.
 
     The sample's statistics, a few numbers a document, are gathered on the driver. Labels that are
-    null, or whose document is missing, are left out.
+    null, or whose document is missing, are left out. If none is left, nothing speaks against any
+    document: all score 1 and are accepted.
     """
     chosen = (
         labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -108,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = docs.join(F.broadcast(chosen), docs[id_col] == chosen["labelled"]).select("label", whole(text_col).alias("text"))
     rows = known.mapInArrow(measure, "label double, row array<double>").toPandas()
     if rows.empty:
-        return fit(np.zeros((0, 0)), np.zeros(0))
+        return replace(fit(np.zeros((0, 0)), np.zeros(0)), base=np.inf)
     return fit(np.stack(rows["row"].to_numpy()), rows["label"].to_numpy())
 
 
