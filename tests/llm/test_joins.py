@@ -63,6 +63,13 @@ def test_vectors(spark, tile):
     assert near_equal_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = [(i, [1.0, 2.0, 3.0 + i / 100], 0) for i in range(4)] + [(10, [1.0, 2.0], 0), (11, [1.0, 2.0], 0), (12, [1.0, 2.01], 0), (13, [1.0, 2.0], 1), (20, [5.0], 0)]
+    found = near_equal_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    expected = {i: (3, 0) for i in range(4)} | {10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13), 20: (0, 20)}
+    assert {x.vec_id: (x.n_links, x.component_id) for x in found} == expected
+
+
 def test_vectors_just_below_the_threshold(spark):
     rows = [(label, [1.0, 0.0], label) for label in (0, 1)]
     rows += [(2 + label, [math.cos(x), math.sin(x)], label) for label, x in enumerate((math.acos(0.98 - 5e-10), math.acos(0.98 + 5e-10)))]

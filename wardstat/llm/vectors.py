@@ -34,23 +34,22 @@ def matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """Orthonormal directions of the unit vectors in `unit`, those of most variance first. Each task
-    sums up products; the driver adds one square matrix per task."""
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """For each length of the unit vectors in `unit`, their orthonormal directions, those of most variance
+    first. Each task sums up products; the driver gets one square matrix per length."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            if batch.num_rows:
-                rows = matrix(batch.column(0))
-                total = rows.T @ rows + (0 if total is None else total)
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["i", "value"])
+            sizes = batch.column(0).value_lengths().to_numpy()
+            for n in np.unique(sizes).tolist():
+                rows = matrix(batch.column(0).filter(pa.array(sizes == n)))
+                totals[n] = rows.T @ rows + totals.get(n, 0)
+        for n, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(total.size, n)), pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["n", "i", "value"])
 
-    sums = vectors.select("unit").mapInArrow(products, "i long, value double").groupBy("i").agg(F.sum("value").alias("value")).toPandas()
-    width = math.isqrt(len(sums))
-    covariance = sums.sort_values("i")["value"].to_numpy().reshape(width, width)
-    return np.linalg.eigh(covariance)[1][:, ::-1]
+    sums = vectors.select("unit").mapInArrow(products, "n long, i long, value double").groupBy("n", "i").agg(F.sum("value").alias("value")).toPandas()
+    return {int(n): np.linalg.eigh(x.sort_values("i")["value"].to_numpy().reshape(n, n))[1][:, ::-1] for n, x in sums.groupby("n")}
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,42 +84,40 @@ def reaches(a: np.ndarray, b: np.ndarray, similar: float) -> np.ndarray:
 def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", similar: float = SIMILAR, tile: int = TILE) -> DataFrame:
     """(id_col, n_links, component_id, kept) for every row of `vectors`.
 
-    Two vectors link if their labels are equal and their cosine, in doubles, is at least `similar`.
+    Two vectors link if their labels and lengths are equal and their cosine, in doubles, is at least `similar`.
     n_links counts the other vectors linked directly; component_id is the smallest id reachable; kept is
-    true for that one. Vectors that are null, zero, of another length than most, or hold null or
-    non-finite components, and those without a label, link with nothing. So do rows without an id, which
+    true for that one. Vectors that are null, zero, or hold null or non-finite components, and those without a label, link with nothing. So do rows without an id, which
     come back with a null component and are not kept. Rows repeated under one id link with each other.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     fine = F.col("id").isNotNull() & F.col("label").isNotNull() & (length > 0) & (length < float("inf"))
-    sizes = rows.filter(fine).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    usable = rows.filter(fine & (F.size("v") == sizes["n"]))
     path = new_run_dir(spark, "vectors")
-    usable.groupBy("label", "v").agg(F.min("id").alias("class"), F.count("*").alias("copies")).withColumn(
-        "unit", F.transform("v", lambda x: x / length)
+    rows.filter(fine).groupBy("label", "v").agg(F.min("id").alias("class"), F.count("*").alias("copies")).withColumns(
+        {"unit": F.transform("v", lambda x: x / length), "kind": F.struct("label", F.size("v").alias("n"))}
     ).write.parquet(path)
     classes = spark.read.parquet(path)
     axes = principal_axes(classes)
+    if not axes:
+        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
     reach = math.sqrt(2 - 2 * similar) + SLACK
-    first = F.aggregate(F.zip_with("unit", F.array(*[F.lit(float(x)) for x in axes[:, 0]]), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    leading = F.create_map(*[x for n, turn in axes.items() for x in (F.lit(n), F.array(*[F.lit(float(y)) for y in turn[:, 0]]))])
+    first = F.aggregate(F.zip_with("unit", leading[F.col("kind.n")], lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     placed = classes.withColumn("cell", F.floor(first / reach))
-    cells = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    placed = placed.join(cells, ["label", "cell"]).withColumn("tile", F.pmod(F.xxhash64("class", "v"), F.col("tiles")))
-    meets = cells.alias("x").join(cells.alias("y"), F.expr("x.label = y.label and y.cell between x.cell - 1 and x.cell + 1"))
-    meets = meets.groupBy("x.label", "x.cell").agg(F.collect_list(F.struct("y.cell", "y.tiles")).alias("near"))
+    cells = placed.groupBy("kind", "cell").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    placed = placed.join(cells, ["kind", "cell"]).withColumn("tile", F.pmod(F.xxhash64("class", "v"), F.col("tiles")))
+    meets = cells.alias("x").join(cells.alias("y"), F.expr("x.kind = y.kind and y.cell between x.cell - 1 and x.cell + 1"))
+    meets = meets.groupBy("x.kind", "x.cell").agg(F.collect_list(F.struct("y.cell", "y.tiles")).alias("near"))
     others = F.expr("flatten(transform(near, c -> transform(sequence(0L, c.tiles - 1), t -> struct(c.cell as cell, t as tile))))")
     own = F.struct("cell", "tile")
-    spread = placed.join(meets, ["label", "cell"]).select("label", "class", "copies", "v", own.alias("own"), F.explode(others).alias("other"))
-    spread = spread.select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("is_low"), "class", "copies", "v")
+    spread = placed.join(meets, ["kind", "cell"]).select("kind", "class", "copies", "v", own.alias("own"), F.explode(others).alias("other"))
+    spread = spread.select("kind", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") <= F.col("other")).alias("is_low"), "class", "copies", "v")
 
     def compare(table: pa.Table) -> pa.Table:
         low, ids, copies = (table.column(x).to_numpy() for x in ("is_low", "class", "copies"))
         given = matrix(table.column("v").combine_chunks())
-        turned = given / np.linalg.norm(given, axis=1, keepdims=True) @ axes
+        turned = given / np.linalg.norm(given, axis=1, keepdims=True) @ axes[given.shape[1]]
         a, b = np.flatnonzero(low), np.flatnonzero(~low)
         if table.column("low")[0] == table.column("high")[0]:
             b = a
@@ -136,15 +133,15 @@ def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
         place = np.argsort(rank)
         root = ids[rank[local_roots(len(ids), place[i], place[j])[place]]]
         linked = links > 0
-        return pa.table({"label": table.column("label").filter(pa.array(linked)), "class": ids[linked], "other": root[linked], "links": links[linked].astype(np.int64)})
+        return pa.table({"kind": table.column("kind").filter(pa.array(linked)), "class": ids[linked], "other": root[linked], "links": links[linked].astype(np.int64)})
 
-    kind = rows.schema["label"].dataType.simpleString()
+    kind = classes.schema["kind"].dataType.simpleString()
     path = new_run_dir(spark, "links")
-    spread.groupBy("label", "low", "high").applyInArrow(compare, f"label {kind}, class long, other long, links long").write.parquet(path)
+    spread.groupBy("kind", "low", "high").applyInArrow(compare, f"kind {kind}, class long, other long, links long").write.parquet(path)
     found = spark.read.parquet(path)
     roots = components(found.select(F.col("class").alias("a"), F.col("other").alias("b")))
-    links = found.groupBy("label", "class").agg(F.sum("links").alias("links"))
-    known = classes.select("label", "v", "class", "copies").join(links, ["label", "class"], "left").join(roots, F.col("class") == F.col("node"), "left")
+    links = found.groupBy("kind", "class").agg(F.sum("links").alias("links"))
+    known = classes.select("label", "v", "kind", "class", "copies").join(links, ["kind", "class"], "left").join(roots, F.col("class") == F.col("node"), "left")
     component = F.coalesce("root", "class", "id")
     return rows.join(known, ["label", "v"], "left").select(
         F.col("id").alias(id_col),
