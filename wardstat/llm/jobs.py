@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.llm import toxicity
 from wardstat.llm.fingerprints import fingerprint_edits
 from wardstat.llm.jaccard import similar_documents
+from wardstat.llm.lexical import rank_documents
 from wardstat.llm.main_text import extract_main_text
 from wardstat.llm.packing import pack_documents
 from wardstat.llm.passages import remove_repeated_passages
@@ -87,3 +89,15 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: fingerprints of its text and of an edited text, and how alike they are."""
     return fingerprint_edits(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its words best, which may have leaked it."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: a toxicity score by a classifier that has not seen the labels of the held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").filter(~held_out()))
+    return toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
