@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, planning, reports, scorecards, trends
-from wardstat.sources import jdbc
+from wardstat.functions.parsing import key_value
+from wardstat.operators.key_summary import build_key_summary, may_be_stored
+from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, planning, refresh, reports, scorecards, trends
 from wardstat.schema import ENCOUNTER_COLUMNS
+from wardstat.sources import jdbc
 from wardstat.sources.store import EncounterStore
 from wardstat.sources.tables import new_run_dir, read_encounters, read_table, table_path
 
@@ -357,3 +359,21 @@ def predict_length_of_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def implausible_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.implausible_encounters(_enc(spark, tables_dir))
+
+
+def refresh_reports_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all delivered files onto the given encounter table and shows which months each revised."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{DATABASE}`")
+    store = EncounterStore(spark, new_run_dir(spark, "encounter-store"))
+    store.initialize(base_segment=table_path(tables_dir, "encounters"))
+    return refresh.refresh_reports_after_load(
+        store, _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows"), f"{DATABASE}.monthly_figures"
+    )
+
+
+def screen_delivered_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered patient key, and whether a stored summary of the loaded keys may hold it."""
+    folder = new_run_dir(spark, "key-summary")
+    build_key_summary(_enc(spark, tables_dir), "patient_id", folder)
+    keys = _table(spark, tables_dir, "encounter_rows").select(key_value("patient_id").alias("patient_id"))
+    return may_be_stored(keys.where("patient_id is not null").distinct(), "patient_id", folder)

@@ -18,21 +18,35 @@ def publish(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(sink, batch_id))
 
 
-def latest_snapshot(spark: SparkSession, sink: str) -> str | None:
-    """Path of the newest committed snapshot below `sink`, or None."""
+def committed_snapshots(spark: SparkSession, sink: str) -> list[str]:
+    """Paths of all committed snapshots below `sink`, oldest first."""
     Path = spark._jvm.org.apache.hadoop.fs.Path
     root = Path(sink)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    done = [
+        return []
+    return sorted(
         s.getPath().toString()
         for s in fs.listStatus(root)
         if s.isDirectory()
         and s.getPath().getName().startswith("batch_id=")
         and fs.exists(Path(s.getPath(), "_SUCCESS"))
-    ]
-    return max(done) if done else None
+    )
+
+
+def latest_snapshot(spark: SparkSession, sink: str) -> str | None:
+    """Path of the newest committed snapshot below `sink`, or None."""
+    done = committed_snapshots(spark, sink)
+    return done[-1] if done else None
+
+
+def published(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The rows of all committed snapshots, for sinks whose batches publish changes, with `batch_id`."""
+    schema = f"{schema}, batch_id long"
+    done = committed_snapshots(spark, sink)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", sink).parquet(*done)
 
 
 def read_latest(spark: SparkSession, sink: str, schema) -> DataFrame:
