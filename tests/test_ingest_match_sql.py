@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 LINE_QUERIES = [
     "read_encounter_csv", "normalize_headers", "parse_encounter_dates", "bad_date_values",
     "profile_encounter_rows", "line_problems", "key_violations",
+    "detect_date_layouts", "suggest_spelling_corrections",
 ]
 
 

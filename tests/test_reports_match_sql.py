@@ -52,6 +52,7 @@ TRENDS = [
     "dashboard_filter_summary",
     "implausible_encounters",
     "recreate_encounter_table",
+    "release_anonymous_encounters",
 ]
 
 
@@ -61,3 +62,10 @@ def test_report_matches_sql(spark, data_dir, name, scale):
     tables = f"{data_dir}/{scale}"
     df = getattr(jobs, name)(spark, tables)
     assert_same(df, tables, reference_sql(name), fold=TEXT)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["stay_survival_curves", "casemix_adjusted_recovery"])
+def test_unrounded_report_matches_sql(spark, data_dir, name, scale):
+    tables = f"{data_dir}/{scale}"
+    assert_same(getattr(jobs, name)(spark, tables), tables, reference_sql(name), fold=TEXT, digits=9)

@@ -10,7 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.functions.parsing import key_value
 from wardstat.operators.key_summary import build_key_summary, may_be_stored
-from wardstat.plans import catalog, charts, dashboard, findings, ingest, loading, planning, refresh, reports, scorecards, trends
+from wardstat.plans import (
+    catalog,
+    charts,
+    dashboard,
+    findings,
+    ingest,
+    loading,
+    misspellings,
+    percentiles,
+    planning,
+    refresh,
+    release,
+    reports,
+    scorecards,
+    trends,
+)
 from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources import jdbc
 from wardstat.sources.store import EncounterStore
@@ -377,3 +392,34 @@ def screen_delivered_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_key_summary(_enc(spark, tables_dir), "patient_id", folder)
     keys = _table(spark, tables_dir, "encounter_rows").select(key_value("patient_id").alias("patient_id"))
     return may_be_stored(keys.where("patient_id is not null").distinct(), "patient_id", folder)
+
+
+def suggest_spelling_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return misspellings.suggest_spelling_corrections(_table(spark, tables_dir, "encounter_rows"))
+
+
+def stay_and_billing_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the monthly summaries, then answers the year 2023 from them."""
+    folder = new_run_dir(spark, "monthly-sketches")
+    percentiles.write_monthly_sketches(_enc(spark, tables_dir), folder)
+    return percentiles.stay_and_billing_percentiles(spark.read.parquet(folder))
+
+
+def stay_survival_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.stay_survival_curves(_enc(spark, tables_dir))
+
+
+def admission_trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.admission_trend_breaks(_enc(spark, tables_dir))
+
+
+def casemix_adjusted_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecards.casemix_adjusted_recovery(_enc(spark, tables_dir))
+
+
+def detect_date_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.detect_date_layouts(_table(spark, tables_dir, "encounter_rows"))
+
+
+def release_anonymous_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return release.release_anonymous_encounters(_enc(spark, tables_dir))

@@ -6,9 +6,10 @@ doctors and years), so their windows and pivots run over small inputs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators.reshape import encode_by_order, melt, pivot_known, row_label
@@ -84,9 +85,16 @@ def billing_for_year(enc: DataFrame, year: int = 2023, scope: str | None = None)
     return rows.withColumn("axis_max", ceiling).where(F.col("years") == year)
 
 
+def _admitted_in(enc: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Rows admitted in the given years, by date ranges that the scan can skip files with."""
+    day = F.col("admit_date")
+    spans = [(day >= F.make_date(F.lit(y), F.lit(1), F.lit(1))) & (day <= F.make_date(F.lit(y), F.lit(12), F.lit(31))) for y in years]
+    return enc.where(reduce(Column.__or__, spans, F.lit(False)))
+
+
 def workload_for_years(enc: DataFrame, years: Iterable[int] = (2023,)) -> DataFrame:
-    """doctor_workload restricted to a set of admission years."""
-    return reports.doctor_workload(enc).where(F.col("years").isin(list(years)))
+    """doctor_workload restricted to a set of admission years; rows of other years are not read."""
+    return reports.doctor_workload(_admitted_in(enc, list(years)))
 
 
 def diagnosis_share_of_top(enc: DataFrame) -> DataFrame:
@@ -117,7 +125,7 @@ def seasonal_segments(enc: DataFrame) -> DataFrame:
 
 def workload_segments(enc: DataFrame, years: tuple[int, int] = (2022, 2024)) -> DataFrame:
     """Per doctor, patients attended in two years stacked into one bar, earlier year first."""
-    rows = reports.doctor_workload(enc).where(F.col("years").isin(list(years)) & F.col("doctor").isNotNull())
+    rows = reports.doctor_workload(_admitted_in(enc, years)).where(F.col("doctor").isNotNull())
     seg = stack_segments(rows.withColumnRenamed("patients_attended", "value"), [F.lower("doctor")], [F.col("years")])
     return seg.select("doctor", "years", "value", "seg_start", "seg_end", "bar_total")
 

@@ -37,11 +37,13 @@ from wardstat.functions.parsing import (
     unblank,
 )
 from wardstat.operators.spellings import apply_spellings, canonical_spellings
-from wardstat.schema import ENCOUNTER_COLUMNS, TEXT_COLUMNS
+from wardstat.schema import DATE_LAYOUTS, ENCOUNTER_COLUMNS, TEXT_COLUMNS
 from wardstat.sources.tables import new_run_dir, shared_dir
 
 FIELDS = ENCOUNTER_COLUMNS
 DATE_FIELDS = ["admit_date", "discharge_date", "followup_date"]
+# Layouts a file may write its dates in, as (pattern, date format).
+FILE_LAYOUTS = {"iso": DATE_LAYOUTS[0], "month_first": DATE_LAYOUTS[1], "day_first": (DATE_LAYOUTS[1][0], "d/M/yyyy")}
 
 
 def read_encounter_csv(lines: DataFrame) -> DataFrame:
@@ -83,6 +85,24 @@ def parse_encounter_dates(lines: DataFrame) -> DataFrame:
     )
 
 
+def detect_date_layouts(lines: DataFrame) -> DataFrame:
+    """Per file, which layout all its dates together speak for: ISO, month first or day first.
+
+    One date such as 3/4/2024 fits two layouts; the other dates of its file settle it. A file whose dates
+    speak for two layouts alike is 'ambiguous', one without any real date 'none'.
+    """
+    texts = F.explode(F.array(*[unblank(c) for c in DATE_FIELDS])).alias("text")
+    counts = lines.select("source_file", texts).groupBy("source_file").agg(
+        F.count("text").alias("dates"),
+        *[F.count_if(F.col("text").rlike(pattern) & F.try_to_date("text", layout).isNotNull()).alias(name) for name, (pattern, layout) in FILE_LAYOUTS.items()],
+    )
+    names = list(FILE_LAYOUTS)
+    most = F.greatest(*names)
+    leading = F.filter(F.array(*[F.when(F.col(n) == most, F.lit(n)) for n in names]), lambda x: x.isNotNull())
+    layout = F.when(most == 0, "none").when(F.size(leading) > 1, "ambiguous").otherwise(leading[0])
+    return counts.select("source_file", "dates", *names, layout.alias("layout"))
+
+
 def bad_date_values(lines: DataFrame) -> DataFrame:
     """Distinct unparseable date texts per date column, with their lines and files."""
     stacked = F.explode(

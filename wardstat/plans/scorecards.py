@@ -6,7 +6,7 @@ table is scanned and shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.exprs import (
@@ -180,3 +180,21 @@ def approx_doctor_workload(enc: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
         F.hll_sketch_estimate("_sk").cast("long").alias("patients_estimate"),
         exact_ratio("_fb", F.col("_fb_n") * 100, 2).alias("average_feedback"),
     )
+
+
+def casemix_adjusted_recovery(enc: DataFrame) -> DataFrame:
+    """Each doctor's mean stay beside what their mix of diagnoses and bed types leads one to expect.
+
+    A row is expected to stay as long as the mean of all rows with its diagnosis and bed type. Both sides come
+    from one small table of counts per doctor, diagnosis and bed type, so no doctor's rows are gathered.
+    """
+    mix = ["diagnosis", "bed_occupancy"]
+    known = enc.where(stay_days().isNotNull())
+    cells = ci_aggregate(known, ["doctor", *mix], ["doctor", *mix], {"n": ("sum", F.count("*")), "days": ("sum", F.sum(stay_days().cast("long")))})
+    same_mix = Window.partitionBy(*[F.lower(c) for c in mix])
+    usual = F.sum("days").over(same_mix) / F.sum("n").over(same_mix)
+    doctors = cells.withColumn("usual", F.col("n") * usual).groupBy(F.lower("doctor").alias("_k")).agg(
+        F.min("doctor").alias("doctor"), F.sum("n").alias("patients"), (F.sum("days") / F.sum("n")).alias("avg_stay"), (F.sum("usual") / F.sum("n")).alias("expected_stay")
+    )
+    ratio = F.when(F.col("expected_stay") != 0, F.col("avg_stay") / F.col("expected_stay"))
+    return doctors.select("doctor", "patients", "avg_stay", "expected_stay", ratio.alias("stay_ratio"))

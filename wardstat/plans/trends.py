@@ -1,5 +1,6 @@
 """Reports that break the dashboard's figures down further: diagnoses by month, the shape of
-follow-up delays, each doctor's diagnosis mix, and daily bed occupancy.
+follow-up delays, each doctor's diagnosis mix, daily bed occupancy, how long patients stay, and when
+admission levels change.
 
 Like the dashboard's reports they take the encounter DataFrame and return a lazy DataFrame, group
 text keys ignoring case, keep NULL as a group of its own and compute percentages exactly.
@@ -7,6 +8,10 @@ text keys ignoring case, keep NULL as a group of its own and compute percentages
 
 from __future__ import annotations
 
+import datetime
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +19,9 @@ from wardstat.functions.exprs import count_where, fold, followup_delay, month_ke
 from wardstat.operators.grouping import ci_aggregate
 from wardstat.schema import FOLLOWUP_DAYS
 
+#: The last day that stays and trends are followed to.
+LAST_DAY = datetime.date(2024, 12, 31)
+
 
 def monthly_diagnosis_trend(enc: DataFrame) -> DataFrame:
     """Admissions per admission month and diagnosis group, to show seasonal peaks per diagnosis."""
@@ -114,3 +122,78 @@ def bed_occupancy_levels(enc: DataFrame) -> DataFrame:
         "bed_occupancy",
         F.sum(F.coalesce("delta", F.lit(0).cast("long"))).over(by_day).alias("occupied_beds"),
     ).orderBy(F.lower("bed_occupancy").asc_nulls_first(), "day")
+
+
+def stay_survival_curves(enc: DataFrame, last_day: datetime.date = LAST_DAY) -> DataFrame:
+    """Share of patients still in hospital after each number of days, per diagnosis.
+
+    The product-limit estimate: a patient without a discharge up to `last_day` counts as staying until then, and
+    leaves the curve's base there without lowering it. Rows without an admission date, admitted after
+    `last_day` or discharged before admission are left out.
+    """
+    end = F.lit(last_day)
+    gone = F.coalesce(F.col("discharge_date") <= end, F.lit(False))
+    known = enc.where((F.col("admit_date") <= end) & F.coalesce(F.col("discharge_date") >= F.col("admit_date"), F.lit(True)))
+    days = F.datediff(F.when(gone, F.col("discharge_date")).otherwise(end), F.col("admit_date"))
+    figures = {"patients": ("sum", F.count("*")), "discharged": ("sum", F.count_if(gone))}
+    lengths = ci_aggregate(known, [("days", days), "diagnosis"], ["diagnosis"], figures)
+    group = Window.partitionBy(fold("diagnosis"))
+    later = group.orderBy("days").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = group.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    curve = lengths.withColumn("in_hospital", F.sum("patients").over(later)).where("discharged > 0")
+    staying = F.product(1 - F.col("discharged") / F.col("in_hospital")).over(so_far)
+    return curve.select("diagnosis", "days", "in_hospital", "discharged", staying.alias("share_staying"))
+
+
+def cheapest_cuts(x: np.ndarray, least: int, penalty: float) -> list[int]:
+    """Where to cut a series into stretches of at least `least` values, so that the squared distances from each
+    stretch's mean plus `penalty` for each cut are least in sum. Returns the starts of all stretches.
+
+    A start is given up once a later one is cheaper even without paying for its cut; from then on, the later
+    one stays ahead for every end that leaves room for a stretch between.
+    """
+    n = len(x)
+    one, two = np.append(0, np.cumsum(x, dtype=float)), np.append(0, np.cumsum(np.square(x, dtype=float)))
+    cost, previous = np.full(n + 1, np.inf), np.zeros(n + 1, np.int64)
+    cost[0] = -penalty
+    starts, until = np.zeros(1, np.int64), np.full(n + 1, n + 1)
+    for end in range(min(least, n), n + 1):
+        if end >= 2 * least:
+            starts = np.append(starts, end - least)
+        starts = starts[until[starts] >= end]
+        size = end - starts
+        within = cost[starts] + two[end] - two[starts] - (one[end] - one[starts]) ** 2 / size
+        best = int(np.argmin(within))
+        cost[end], previous[end] = within[best] + penalty, starts[best]
+        beaten = starts[within > cost[end] + 1e-9 * two[-1]]
+        until[beaten] = np.minimum(until[beaten], end + least - 1)
+    cuts = [n]
+    while cuts[-1]:
+        cuts.append(int(previous[cuts[-1]]))
+    return cuts[:0:-1]
+
+
+def admission_trend_breaks(
+    enc: DataFrame, from_day: datetime.date = datetime.date(2022, 1, 1), to_day: datetime.date = LAST_DAY, min_days: int = 28, penalty: float = 3.0
+) -> DataFrame:
+    """Stretches of days between which a diagnosis's level of daily admissions changes, such as a flu wave.
+
+    A change must lower the squared distances from the level by more than `penalty` times the mean of daily
+    admissions times the logarithm of the number of days. Rows are counted per day first, so a diagnosis is
+    never more than one row per day, whatever the number of its admissions.
+    """
+    span = (to_day - from_day).days + 1
+    counts = ci_aggregate(enc.where(F.col("admit_date").between(F.lit(from_day), F.lit(to_day))), ["diagnosis", "admit_date"], ["diagnosis"], {"n": ("sum", F.count("*"))})
+    shown = F.first("diagnosis").over(Window.partitionBy(fold("diagnosis")).orderBy("diagnosis"))
+
+    def cut(days: pd.DataFrame) -> pd.DataFrame:
+        x = np.zeros(span, np.int64)
+        np.add.at(x, [(day - from_day).days for day in days["admit_date"]], days["n"])
+        starts = cheapest_cuts(x, min_days, penalty * x.mean() * np.log(span))
+        totals, sizes = np.add.reduceat(x, starts), np.diff([*starts, span])
+        first = [from_day + datetime.timedelta(s) for s in starts]
+        last = [day + datetime.timedelta(int(size) - 1) for day, size in zip(first, sizes)]
+        return pd.DataFrame({"diagnosis": days["diagnosis"].iloc[0], "first_day": first, "last_day": last, "admissions": totals, "daily_admissions": totals / sizes})
+
+    schema = "diagnosis string, first_day date, last_day date, admissions long, daily_admissions double"
+    return counts.withColumn("diagnosis", shown).groupBy("diagnosis").applyInPandas(cut, schema)
