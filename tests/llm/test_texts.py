@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import corpus_pipeline
 from wardstat.llm.fingerprints import fingerprint_edits
@@ -55,7 +56,7 @@ def test_main_text_of_unseen_layouts():
         main = " ".join("".join(run if i < 0 or parsed.marked[i] else " " for i, run in parsed.runs).split())
         shared += text == main
         total += 1
-    assert shared >= 0.75 * total
+    assert shared >= 0.9 * total
 
 
 def test_main_text_of_odd_pages(spark):
@@ -92,3 +93,35 @@ def test_pipeline_keeps_one_of_each_group(spark, data_dir):
     assert alone.columns == docs.columns and 0 < alone.count() < good.count() < docs.count()
     assert alone.dropDuplicates(["text"]).count() == alone.count()
     assert corpus_pipeline.run(spark, tables).count() > 0
+
+
+ARTICLE = "<h1>The bridge opens in spring</h1>" + "".join(f"<p>Sentence {i} of this report says something about the bridge, at some length.</p>" for i in range(6))
+MENU = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/c">Contact</a></li></ul></nav>'
+ASIDE = '<aside class="sidebar"><h3>Related</h3><ul><li><a href="/1">One thing</a></li><li><a href="/2">Another</a></li></ul></aside>'
+FOOTER = '<footer><p>Copyright <a href="/l">Legal notice</a></p></footer>'
+#: Made-up pages as sites build them, each around the same article.
+PAGES = {
+    "names of other parts on the body": f'<html><body class="single single-post has-sidebar">{MENU}<article>{ARTICLE}</article>{ASIDE}{FOOTER}</body></html>',
+    "an id on the body": f'<body id="top">{MENU}<div class="content">{ARTICLE}</div>{FOOTER}</body>',
+    "names of other parts on the article": f'<body>{MENU}<article class="post has-tags">{ARTICLE}</article>{FOOTER}</body>',
+    "an open dialog": f'<body class="modal-open">{MENU}<main>{ARTICLE}</main>{ASIDE}{FOOTER}</body>',
+    "several wrappers": f'<body class="page with-comments"><div class="site header-fixed"><div class="row sidebar-right">{MENU}<div><div class="post tags">{ARTICLE}</div></div>{ASIDE}</div></div>{FOOTER}</body>',
+    "no element around the article": f"<body>{MENU}{ARTICLE}{FOOTER}</body>",
+    "an apostrophe in an attribute": f"<body>{MENU}<article>{ARTICLE.replace('<p>', '<p title=Don' + chr(39) + 't>', 1)}</article>{FOOTER}</body>",
+    "German adverts": f"<body>{MENU}<article>{ARTICLE}<div class='werbung'><p>Kaufen Sie jetzt unsere neuen Produkte zum halben Preis.</p></div></article>{FOOTER}</body>",
+    "German comments": f"<body>{MENU}<article>{ARTICLE}</article><div class='kommentare'><h3>Kommentare</h3><div><p>Das finde ich gar nicht gut, was hier steht.</p></div></div>{FOOTER}</body>",
+    "tags within a script": f'<body>{MENU}<script>for(i=0;i<n;i++){{s="</p>"}}</script><article>{ARTICLE}</article>{FOOTER}</body>',
+}
+
+
+def test_main_text_of_ordinary_pages():
+    wanted = " ".join(ARTICLE.replace("<", " <").replace(">", "> ").replace("<h1>", "").replace("</h1>", "").replace("<p>", "").replace("</p>", "").split())
+    assert dict(zip(PAGES, main_texts(list(PAGES.values()), train_pages()))) == dict.fromkeys(PAGES, wanted)
+
+
+def test_broken_markup_is_read_in_one_pass():
+    model = train_pages(50)
+    for broken in ('<a b="x ', "<a ", "<p title='", "<!x", "<script>", "<b c=", "<!--"):
+        began = time.monotonic()
+        main_texts([broken * (1_000_000 // len(broken))], model)
+        assert time.monotonic() - began < 10

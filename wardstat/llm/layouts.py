@@ -10,16 +10,19 @@ from __future__ import annotations
 import random
 
 BOILERPLATE = {
-    "nav": ["nav", "menu", "navbar", "breadcrumb", "navigation", "topnav"],
+    "nav": ["nav", "menu", "navbar", "breadcrumb", "navigation", "topnav", "menü"],
     "header": ["header", "masthead", "site-header", "banner", "top-bar"],
-    "footer": ["footer", "site-footer", "copyright", "bottom", "legal"],
-    "aside": ["sidebar", "widget", "related", "recommended", "aside", "trending", "author-box"],
-    "ad": ["ad", "ads", "advert", "sponsor", "promo", "advertisement", "banner-ad"],
-    "notice": ["cookie", "notice", "consent", "gdpr", "alert", "popup", "modal"],
-    "form": ["newsletter", "subscribe", "search-form", "login", "signup", "contact-form"],
-    "comments": ["comments", "comment-list", "disqus", "replies", "responses"],
+    "footer": ["footer", "site-footer", "copyright", "bottom", "legal", "fusszeile", "pied", "rodape"],
+    "aside": ["sidebar", "widget", "related", "recommended", "aside", "trending", "author-box", "seitenleiste", "barra-lateral"],
+    "ad": ["ad", "ads", "advert", "sponsor", "promo", "advertisement", "banner-ad", "werbung", "anzeige", "publicidad", "publicite", "c7"],
+    "notice": ["cookie", "notice", "consent", "gdpr", "alert", "popup", "modal", "hinweis", "aviso"],
+    "form": ["newsletter", "subscribe", "search-form", "login", "signup", "contact-form", "suche"],
+    "comments": ["comments", "comment-list", "disqus", "replies", "responses", "kommentare", "commentaires", "comentarios"],
     "share": ["share", "social", "tags", "meta", "byline", "pagination"],
 }
+#: Names that sites give to whole pages and articles, though they speak of something else on the page.
+STATES = """has-sidebar with-sidebar no-sidebar sidebar-right top has-tags tag-news tags modal-open has-ads nav-open menu-closed with-comments
+    header-fixed single single-post category-social login-page share-enabled page-header-large form-horizontal logged-in notice-off""".split()
 MAIN = ["article", "content", "main", "post", "entry-content", "story", "article-body", "post-content", "text", "page"]
 
 
@@ -27,6 +30,14 @@ def words(rng: random.Random, low: int, high: int) -> str:
     return " ".join("x" * rng.randint(1, 9) for _ in range(rng.randint(low, high))) + rng.choice(["", ".", "."])
 
 
+def stated(rng: random.Random) -> str:
+    """Attributes of an element around the main text, half of the time with names of other parts."""
+    if rng.random() < 0.5:
+        return ""
+    names = " ".join(rng.sample(STATES, rng.randint(1, 3)))
+    return f' id="{names.split()[0]}"' if rng.random() < 0.3 else f' class="{names}"'
+
+
 def named(rng: random.Random, names: list[str], inside: str, tags: list[str]) -> str:
     tag = rng.choice(tags)
     name = rng.choice(names)
@@ -69,16 +80,24 @@ def page(seed: int) -> tuple[str, str]:
             blocks.append(f"<blockquote {mark}>{words(rng, 5, 50)}</blockquote>")
         else:
             blocks.append("<table>" + f"<tr><td {mark}>{words(rng, 1, 5)}</td><td {mark}>{words(rng, 1, 5)}</td></tr>" * rng.randint(1, 5) + "</table>")
+    if rng.random() < 0.15:  # text on its own, as feeds and print views give it
+        return "".join(blocks[rng.randint(0, 1) :] or blocks), mark
     for kind in ("ad", "form", "share", "aside", "notice"):
         if rng.random() < 0.15:
             blocks.insert(rng.randint(0, len(blocks)), boilerplate(rng, kind))
     if rng.random() < 0.15:
         blocks.append(boilerplate(rng, "comments"))
     main = named(rng, MAIN, "".join(blocks), ["article", "main", "div", "section", "article"])
+    if rng.random() < 0.3:
+        tag = rng.choice(["article", "article", "main", "div"])
+        main = f"<{tag}{stated(rng)}>{''.join(blocks)}</{tag}>" if rng.random() < 0.7 else "".join(blocks)
     around = [boilerplate(rng, kind) for kind in BOILERPLATE if rng.random() < 0.55]
     rng.shuffle(around)
     cut = rng.randint(0, len(around))
     body = "".join(around[:cut]) + main + "".join(around[cut:])
     for _ in range(rng.randint(0, 2)):
-        body = f'<div class="{rng.choice(["wrap", "container", "page", "site", "row"])}">{body}</div>'
-    return f"<html><head><title>{words(rng, 2, 8)}</title></head><body>{body}</body></html>", mark
+        name = stated(rng) or f' class="{rng.choice(["wrap", "container", "page", "site", "row"])}"'
+        body = f"<div{name}>{body}</div>"
+    if rng.random() < 0.15:  # a fragment, or a page that leaves these tags out
+        return body, mark
+    return f"<html><head><title>{words(rng, 2, 8)}</title></head><body{stated(rng)}>{body}</body></html>", mark

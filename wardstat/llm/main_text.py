@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from wardstat.llm import layouts
 from wardstat.llm.boosting import Trees, fit
 
-TOKEN = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[!?][^>]*>)""", re.S)
+#: A comment, a tag with its attributes, or a declaration. A quote opens a value only after an equals sign.
+TOKEN = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>=][^\s>]*+)?)*+)>|[!?][^>]*+>)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-PARTS = re.compile(r"[a-z]+")
+PARTS = re.compile(r"[^\W\d_]+")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: Elements that hold raw text, which only their own end tag ends.
 RAW = set("script style iframe title textarea".split())
+RAW_ENDS = {x: re.compile(rf"</{x}(?=[\s/>])", re.I) for x in RAW}
 #: Elements whose content is no text of the page.
 SKIPPED = RAW | set("noscript template svg math object canvas button select audio video".split())
 #: Elements without an end tag.
@@ -35,17 +37,40 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open one of the same group when they start.
 ENDS = {x: group for group in (("p",), ("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for x in group}
-CONTENT = set("article main content post entry story text body blog page".split())
+#: Names of elements, in English, German, French, Spanish, Italian and Portuguese.
+CONTENT = set(
+    """article main content post entry story text body blog page artikel beitrag inhalt hauptinhalt contenu principal articulo artículo
+    contenido cuerpo noticia articolo contenuto testo artigo conteudo conteúdo""".split()
+)
 CLUTTER = set(
     """nav navbar menu navigation topnav breadcrumb breadcrumbs header masthead banner top footer copyright bottom legal aside sidebar
     widget related recommended trending ad ads advert adverts advertisement sponsor sponsored promo promotion cookie cookies notice consent
     gdpr alert popup modal overlay form newsletter subscribe subscription search login signup contact comment comments disqus reply
-    replies responses share sharing social tags meta byline pagination pager author toolbar complementary contentinfo dialog""".split()
+    replies responses share sharing social tags meta byline pagination pager author toolbar complementary contentinfo dialog
+    werbung anzeige anzeigen kommentar kommentare seitenleiste fusszeile fußzeile kopfzeile menü menue suche anmeldung hinweis teilen verwandte
+    publicité publicite pub commentaire commentaires pied entête entete barre recherche connexion partager partage avis liés
+    publicidad anuncio anuncios comentario comentarios barra lateral pie cabecera buscar búsqueda aviso compartir relacionados suscripción
+    pubblicità pubblicita commenti commento piede testata cerca condividi avviso correlati publicidade comentários rodapé rodape cabeçalho busca""".split()
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: The empty name is that of text outside all elements.
 PROSE = {"", "p", "blockquote", "pre", "figcaption"}
 BATCH = 500
+#: The share of a page's text from which an element wraps the page rather than being a part of it.
+MOST = 0.6
+
+
+def page_tokens(html: str) -> list[re.Match]:
+    """Tags, comments and declarations of a page, in one pass. What raw text holds is none of them."""
+    out, at, text = [], 0, html + ">"  # a tag that is never closed ends with the page
+    while match := TOKEN.search(text, at):
+        out.append(match)
+        at = match.end()
+        tag = (match[2] or "").lower()
+        if tag in RAW and not match[1] and not match[3].endswith("/"):
+            end = RAW_ENDS[tag].search(text, at)
+            at = end.start() if end else len(text)
+    return out
 
 
 def skipped_parts(tokens: list[re.Match], size: int) -> dict[int, int]:
@@ -102,7 +127,7 @@ class Page:
         self.bare = 0  # the block of text outside all elements that is being read
         open_tags: list[tuple[str, int]] = [("", 0)]
         links, at = 0, 0
-        tokens = list(TOKEN.finditer(html))
+        tokens = page_tokens(html)
         skipped = skipped_parts(tokens, len(html))
         for match in tokens:
             start, end = match.span()
@@ -187,20 +212,31 @@ class Page:
             text[up] += text[i]
             links[up] += links[i]
             size[up] += size[i]
-        depth, clutter, content, turn, seen = [0] * n, self.clutter[:], self.content[:], [0] * n, [0] * n
-        rows = [(0,) * 17] * n
-        whole = text[0] + 1
+        depth, clutter, content, turn, seen = [0] * n, [0] * n, self.content[:], [0] * n, [0] * n
+        rows = [(0,) * 20] * n
+        whole, wide = text[0] + 1, [0] * n
+        before, after, last = [0] * n, [0] * n, [0] * n  # the text of the siblings beside each element
+        for i in range(1, n):
+            up = self.parent[i]
+            if last[up]:
+                before[i], after[last[up]] = text[last[up]], text[i]
+            last[up] = i
         for i in range(1, n):
             up, tag = self.parent[i], self.tag[i]
             depth[i] = depth[up] + 1
-            clutter[i] += clutter[up]
+            # A name on an element that holds most of the page says little about its parts.
+            clutter[i], wide[i] = clutter[up], wide[up]
+            if text[i] > MOST * whole:
+                wide[i] += self.clutter[i]
+            else:
+                clutter[i] += self.clutter[i]
             content[i] += content[up]
             turn[i] = seen[up]
             seen[up] += 1
             rows[i] = (
                 text[i], self.own[i], links[i] / (text[i] + 1), text[i] / size[i], text[i] / whole, size[i], depth[i], turn[i],
-                self.children[up], self.clutter[i], clutter[i], self.content[i], content[i], tag in HEADINGS, tag in PROSE,
-                text[up] / (size[up] + 1), links[up] / (text[up] + 1),
+                self.children[up], self.clutter[i], clutter[i], wide[i], self.content[i], content[i], tag in HEADINGS, tag in PROSE,
+                text[up] / (size[up] + 1), links[up] / (text[up] + 1), before[i], after[i],
             )
         return rows
 
@@ -221,7 +257,7 @@ class Page:
         return " ".join("".join(parts).split())
 
 
-def train(pages: int = 500) -> Trees:
+def train(pages: int = 1000) -> Trees:
     """Fit the element classifier on `pages` drawn layouts."""
     rows, labels = [], []
     for seed in range(pages):
@@ -233,7 +269,7 @@ def train(pages: int = 500) -> Trees:
         found = page.features()
         keep = [i for i in range(1, len(text)) if text[i]]
         rows += [found[i] for i in keep]
-        labels += [main[i] > 0.5 * text[i] for i in keep]
+        labels += [main[i] > 0 for i in keep]
     return fit(np.array(rows, float), np.array(labels, float), trees=40, depth=5, rate=0.25)
 
 
