@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 
 import pytest
 
@@ -75,3 +76,33 @@ def test_vectors_just_below_the_threshold(spark):
     rows += [(2 + label, [math.cos(x), math.sin(x)], label) for label, x in enumerate((math.acos(0.98 - 5e-10), math.acos(0.98 + 5e-10)))]
     found = near_equal_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
     assert {x.vec_id: x.n_links for x in found} == {0: 0, 2: 0, 1: 1, 3: 1}
+
+
+def test_very_large_and_very_small_vectors(spark):
+    rows = [(i, [x * scale for x in (1.0, 2.0, 3.0 + i / 100)], 0) for i, scale in enumerate((1e200, 1e-200, 1.0, 1e300, 5e-310))]
+    found = near_equal_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {x.vec_id: (x.n_links, x.component_id) for x in found} == dict.fromkeys(range(5), (4, 0))
+
+
+def near_copies(n, seed=2):
+    """Made-up texts: one of 200 words, and each copy with one word changed."""
+    rng = random.Random(seed)
+    words = [f"w{rng.randint(0, 9999)}" for _ in range(200)]
+    for i in range(n):
+        copy = list(words)
+        for place in rng.sample(range(200), 1):
+            copy[place] = f"x{rng.randint(0, 10**9)}"
+        yield i, " ".join(copy)
+
+
+def test_large_group_of_near_copies(spark):
+    """Nearly all links of 3,000 near copies are found, in seconds."""
+    texts = list(near_copies(3000))
+    shingles = [{hash(tuple(text.split()[i : i + 5])) for i in range(196)} for _, text in texts]
+    known = {i: sum(len(shingles[i] & x) >= 0.8 * len(shingles[i] | x) for x in shingles) - 1 for i in range(0, 3000, 100)}
+    began = time.monotonic()
+    found = {x.doc_id: (x.n_links, x.group_id) for x in similar_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert time.monotonic() - began < 120
+    assert all(group == 0 for _, group in found.values())
+    assert min(known.values()) > 2900
+    assert sum(found[i][0] for i in known) >= 0.98 * sum(known.values()) and all(found[i][0] <= n for i, n in known.items())

@@ -4,8 +4,8 @@ Each document is put into buckets by the least of its shingles under a random or
 with a probability equal to their Jaccard similarity. A bucket that holds too many is split again by
 other orders, which the bucket itself chooses, two for each split. Small buckets are compared by brute
 force on whole sets. Independent runs repeat this until pairs at the threshold are found with the
-target recall. A bucket that is still large after `SPLITS` splits holds sets that are nearly all alike;
-it is cut into blocks, and every two blocks are compared.
+target recall. A large bucket whose sets stay together when it is split holds sets that are nearly all alike;
+it is split no further but cut into blocks, and every two blocks are compared.
 
 Documents with equal sets are one class and travel once. A pair that meets in several buckets counts
 in the first only, so no table of pairs is built: buckets return link counts, and who links to whom
@@ -34,6 +34,8 @@ SMALL = 2048
 SPLITS = 3
 ORDERS = 32
 BRANCHES = 2
+#: The share of a bucket's sets that stay together when it is split, from which splitting is given up.
+TOGETHER = 0.6
 SEEDS = np.random.default_rng(77).integers(1, 1 << 63, (2, ORDERS), dtype=np.uint64) | np.uint64(1)
 
 
@@ -82,31 +84,39 @@ def buckets(sets: DataFrame, runs: int, small: int) -> DataFrame:
     spark = sets.sparkSession
     first = F.posexplode(F.slice("least", 1, runs)).alias("order", "value")
     level = sets.select("id", "least", first).select("id", "least", F.xxhash64("order", "value").alias("bucket"))
-    found = None
-    for split in range(SPLITS + 1):
+    path = new_run_dir(spark, "buckets")
+    counts = level.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    level.join(counts, "bucket").write.parquet(path)
+    level = spark.read.parquet(path)
+    found, dense = level.filter(F.col("n") <= small).select("id", "bucket"), None
+    level = level.filter(F.col("n") > small)
+    for _ in range(SPLITS):
+        if level.isEmpty():
+            break
+        orders = F.array(*[F.pmod(F.xxhash64("bucket", F.lit(i)), F.lit(ORDERS)).cast("int") for i in range(BRANCHES)])
+        parts = level.select("id", "least", F.col("bucket").alias("whole"), F.col("n").alias("of"), F.explode(F.array_distinct(orders)).alias("order"))
+        parts = parts.withColumn("bucket", F.xxhash64("whole", "order", F.expr("least[order]")))
+        counts = parts.groupBy("whole", "of", "bucket").agg(F.count("*").alias("n"))
+        # A bucket whose sets nearly all stay together won't get smaller: it is compared as it is, once.
+        alike = counts.groupBy("whole").agg((F.max(F.col("n") / F.col("of")) >= TOGETHER).alias("alike"))
         path = new_run_dir(spark, "buckets")
-        counts = level.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-        level.join(counts, "bucket").write.parquet(path)
-        level = spark.read.parquet(path)
-        done = level.filter(F.col("n") <= small).select("id", "bucket")
-        found = done if found is None else found.unionByName(done)
+        counts.filter("n > 1").join(alike.filter("not alike"), "whole").select("bucket", "n").write.parquet(f"{path}/counts")
+        alike.filter("alike").select(F.col("whole").alias("bucket")).write.parquet(f"{path}/alike")
+        stays = level.join(spark.read.parquet(f"{path}/alike"), "bucket", "left_semi")
+        dense = stays if dense is None else dense.unionByName(stays)
+        parts.select("id", "least", "bucket").join(spark.read.parquet(f"{path}/counts"), "bucket").write.parquet(f"{path}/parts")
+        level = spark.read.parquet(f"{path}/parts")
+        found = found.unionByName(level.filter(F.col("n") <= small).select("id", "bucket"))
         level = level.filter(F.col("n") > small)
-        if level.isEmpty():
-            return found
-        if split < SPLITS:
-            orders = F.array(*[F.pmod(F.xxhash64("bucket", F.lit(i)), F.lit(ORDERS)).cast("int") for i in range(BRANCHES)])
-            level = level.select("id", "least", "bucket", F.explode(F.array_distinct(orders)).alias("order")).select(
-                "id", "least", F.xxhash64("bucket", "order", F.expr("least[order]")).alias("bucket")
-            )
+    level = level if dense is None else level.unionByName(dense)
     blocks = F.ceil(F.col("n") * 2 / small)
     level = level.select("id", "bucket", F.pmod(F.xxhash64("id"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
     return found.unionByName(level.select("id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
 
 
-def alike(sets: list[np.ndarray], similar: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i < j) of sets with at least the given Jaccard similarity."""
-    size = np.array([len(x) for x in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), size)
+def common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items each two sets have in common; what only one set holds isn't counted."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     tokens, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[which] > 1
     owner, token = owner[shared], (np.cumsum(count > 1) - 1)[which[shared]]
@@ -115,9 +125,15 @@ def alike(sets: list[np.ndarray], similar: float) -> tuple[np.ndarray, np.ndarra
     owner, token = owner[order], token[order]
     for low in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
         a, b = np.searchsorted(token, [low, low + 4096])
-        held = np.zeros((len(sets), 4096), np.float32)
+        held = np.zeros((len(sets), min(4096, int(token[-1]) + 1 - low)), np.float32)
         held[owner[a:b], token[a:b] - low] = 1
         both += held @ held.T
+    return both
+
+
+def alike(sets: list[np.ndarray], similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i < j) of sets with at least the given Jaccard similarity."""
+    size, both = np.array([len(x) for x in sets], np.int64), common(sets)
     union = size[:, None] + size[None, :] - both
     return np.nonzero(np.triu(both >= similar * union - 1e-6, 1))
 
@@ -151,8 +167,10 @@ def compare(texts: DataFrame, found: DataFrame, similar: float) -> DataFrame:
                 i, j = alike(items[a:b], similar)
                 if not len(i):
                     continue
-                met = {x: set(table.column(3)[a + x].as_py()) for x in {*i.tolist(), *j.tolist()}}
-                own = np.array([min(met[x] & met[y]) == bucket[a] for x, y in zip(i.tolist(), j.tolist())], bool)
+                linked, at = np.unique(np.append(i, j), return_inverse=True)
+                met = table.column(3).take(linked + a).combine_chunks()
+                earlier = [x[x < bucket[a]] for x in np.split(met.flatten().to_numpy(), np.cumsum(met.value_lengths().to_numpy())[:-1])]
+                own = common(earlier)[at[: len(i)], at[len(i) :]] == 0
                 i, j = i[own], j[own]
                 links = np.bincount(i, copies[a + j], b - a) + np.bincount(j, copies[a + i], b - a)
                 linked = np.flatnonzero(links)
@@ -179,7 +197,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     their texts are equal; rows without an id come back in groups of no one (null).
     """
     spark = docs.sparkSession
-    runs = min(ORDERS, math.ceil(math.log(1 - recall) / math.log(1 - similar)) + 1)
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - similar)) + 1
+    if runs > ORDERS:
+        raise ValueError(f"a recall of {recall} at a similarity of {similar} takes {runs} runs; there are {ORDERS}")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     known = texts.filter("id is not null")
     path = new_run_dir(spark, "sketches")

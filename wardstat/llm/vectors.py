@@ -91,11 +91,13 @@ def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    fine = F.col("id").isNotNull() & F.col("label").isNotNull() & (length > 0) & (length < float("inf"))
+    peak = F.array_max(F.transform("v", lambda x: F.coalesce(F.abs(x), F.lit(float("nan")))))
+    scaled = F.transform("v", lambda x: x / peak)  # squares of very large or small components would not fit
+    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
+    fine = F.col("id").isNotNull() & F.col("label").isNotNull() & (peak > 0) & (peak < float("inf"))
     path = new_run_dir(spark, "vectors")
     rows.filter(fine).groupBy("label", "v").agg(F.min("id").alias("class"), F.count("*").alias("copies")).withColumns(
-        {"unit": F.transform("v", lambda x: x / length), "kind": F.struct("label", F.size("v").alias("n"))}
+        {"unit": F.transform(scaled, lambda x: x / length), "kind": F.struct("label", F.size("v").alias("n"))}
     ).write.parquet(path)
     classes = spark.read.parquet(path)
     axes = principal_axes(classes)
@@ -117,6 +119,7 @@ def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     def compare(table: pa.Table) -> pa.Table:
         low, ids, copies = (table.column(x).to_numpy() for x in ("is_low", "class", "copies"))
         given = matrix(table.column("v").combine_chunks())
+        given = np.ldexp(given, -np.frexp(np.abs(given).max(axis=1, keepdims=True))[1])  # exact, and squares fit
         turned = given / np.linalg.norm(given, axis=1, keepdims=True) @ axes[given.shape[1]]
         a, b = np.flatnonzero(low), np.flatnonzero(~low)
         if table.column("low")[0] == table.column("high")[0]:
