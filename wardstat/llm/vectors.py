@@ -92,12 +92,13 @@ def near_equal_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
     peak = F.array_max(F.transform("v", lambda x: F.coalesce(F.abs(x), F.lit(float("nan")))))
-    scaled = F.transform("v", lambda x: x / peak)  # squares of very large or small components would not fit
+    # Squares of very large or small components would not fit. Divisors are repeated so as to be worked out once.
+    scaled = F.zip_with("v", F.array_repeat(peak, F.size("v")), lambda x, most: x / most)
     length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
     fine = F.col("id").isNotNull() & F.col("label").isNotNull() & (peak > 0) & (peak < float("inf"))
     path = new_run_dir(spark, "vectors")
     rows.filter(fine).groupBy("label", "v").agg(F.min("id").alias("class"), F.count("*").alias("copies")).withColumns(
-        {"unit": F.transform(scaled, lambda x: x / length), "kind": F.struct("label", F.size("v").alias("n"))}
+        {"unit": F.zip_with(scaled, F.array_repeat(length, F.size("v")), lambda x, whole: x / whole), "kind": F.struct("label", F.size("v").alias("n"))}
     ).write.parquet(path)
     classes = spark.read.parquet(path)
     axes = principal_axes(classes)
