@@ -295,6 +295,17 @@ def append_encounter_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def withdraw_delivered_files(spark: SparkSession, tables_dir: str, withdrawn: list[str] | None = None) -> DataFrame:
+    """Loads all delivered files onto the given encounter table, then takes some back out; by default the first one loaded."""
+    store = EncounterStore(spark, new_run_dir(spark, "encounter-store"))
+    store.initialize(base_segment=table_path(tables_dir, "encounters"))
+    files, lines = _table(spark, tables_dir, "csv_files"), _table(spark, tables_dir, "encounter_rows")
+    loading.append_encounter_files(store, files, lines)
+    if withdrawn is None:
+        withdrawn = [r.source_file for r in store.loaded_files().orderBy("received_at", "source_file").take(1)]
+    return loading.withdraw_delivered_files(store, files, lines, withdrawn)
+
+
 def profile_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.profile_encounters(_enc(spark, tables_dir))
 

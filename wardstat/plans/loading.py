@@ -13,7 +13,7 @@ from wardstat.functions.parsing import key_value
 from wardstat.operators.spellings import canonical_spellings
 from wardstat.plans.ingest import accepted_rows, decide_files, file_log, line_faults, typed_lines, unify_spellings
 from wardstat.schema import ENCOUNTER_COLUMNS
-from wardstat.sources.store import EncounterStore
+from wardstat.sources.store import Commit, EncounterStore
 
 
 def publish_view(store: EncounterStore, database: str, name: str = "encounters") -> None:
@@ -35,6 +35,7 @@ def load_encounter_files(
     Keys count as already loaded only when an earlier accepted file holds them. Text values that
     differ only in case get one spelling per column. Rejected files go to the quarantine log.
     """
+    files = not_withdrawn(store, files)
     decided = decide_files(files, lines, None).cache()
     load_id = store.new_id()
     rows, dictionary = unify_spellings(accepted_rows(lines, decided))
@@ -56,10 +57,29 @@ def stored_dictionary(store: EncounterStore) -> DataFrame:
     return canonical_spellings(store.table()).select("column_name", "folded", "spelling")
 
 
+def not_withdrawn(store: EncounterStore, files: DataFrame) -> DataFrame:
+    """The files without those that were recalled."""
+    commit = store.latest()
+    return files.where(~F.col("source_file").isin(commit.withdrawn)) if commit and commit.withdrawn else files
+
+
 def pending_files(store: EncounterStore, files: DataFrame) -> DataFrame:
-    """Delivered files the store has neither loaded nor quarantined yet."""
+    """Delivered files the store has neither loaded nor quarantined yet, nor recalled."""
     done = store.loaded_files().select("source_file").unionByName(store.quarantined().select("source_file"))
-    return files.join(done, "source_file", "left_anti")
+    return not_withdrawn(store, files).join(done, "source_file", "left_anti")
+
+
+def _append(store: EncounterStore, files: DataFrame, lines: DataFrame, onto: Commit | None = None) -> None:
+    """Decides on `files` and commits the lines of those that pass after the rows of `onto`, by default the table."""
+    sent = lines.join(files.select("source_file"), "source_file", "left_semi")
+    decided = decide_files(files, sent, store.table(onto)).cache()
+    load_id = store.new_id()
+    rows, dictionary = unify_spellings(accepted_rows(sent, decided), stored_dictionary(store))
+    store.commit_load(
+        load_id, rows, file_log(decided, load_id, True), file_log(decided, load_id, False), False, dictionary, onto
+    )
+    dictionary.unpersist()
+    decided.unpersist()
 
 
 def append_encounter_files(
@@ -75,22 +95,53 @@ def append_encounter_files(
     if todo.isEmpty():
         todo.unpersist()
         return store.table()
-    todo_lines = lines.join(todo.select("source_file"), "source_file", "left_semi")
-    stored = store.table()
-    decided = decide_files(todo, todo_lines, stored).cache()
-    load_id = store.new_id()
-    rows, dictionary = unify_spellings(accepted_rows(todo_lines, decided), stored_dictionary(store))
-    store.commit_load(
-        load_id, rows, file_log(decided, load_id, True), file_log(decided, load_id, False), False, dictionary
-    )
-    dictionary.unpersist()
-    decided.unpersist()
+    _append(store, todo, lines)
     todo.unpersist()
     if database:
         publish_view(store, database)
     return store.table()
 
 
+def withdraw_delivered_files(
+    store: EncounterStore, files: DataFrame, lines: DataFrame, withdrawn: list[str], database: str | None = None
+) -> DataFrame:
+    """Takes recalled files back out of the table, as if they had never arrived.
+
+    Loads before the first one that took in a recalled file stay as they are. The other files of that load and of
+    the later ones are decided anew together, in order of arrival, since a file may have been rejected only
+    for keys that a recalled file held. One commit replaces the table once all of it is written, and it names the
+    recalled files, so that later loads skip them. Recalling the same files again changes nothing.
+
+    Raises an error if those loads' rows have since been merged or rewritten, as they can't be told apart then.
+    """
+    commit = store.latest()
+    recalled = F.col("source_file").isin(list(withdrawn))
+    held = {r.load_id for r in store.loaded_files().where(recalled).select("load_id").distinct().collect()}
+    if not held:
+        if commit and not set(withdrawn) <= set(commit.withdrawn):
+            store.record_withdrawn(withdrawn)
+        return store.table()
+    loads = [path.rsplit("/", 1)[1] for path in commit.files]
+    redo = loads[min(loads.index(x) for x in held):]
+    segments = {store.folder("segments", x) for x in redo}
+    if not segments <= set(commit.segments):
+        raise ValueError("the rows of these files were rewritten after their load; reload the table without the files instead")
+    before = Commit(
+        commit.number,
+        [s for s in commit.segments if s not in segments],
+        commit.files[: -len(redo)],
+        [q for q in commit.quarantine if q.rsplit("/", 1)[1] not in redo],
+        commit.dictionary,
+        sorted({*commit.withdrawn, *withdrawn}),
+    )
+    decided = store.loaded_files().select("source_file", "load_id").unionByName(store.quarantined().select("source_file", "load_id"))
+    again = files.join(decided.where(F.col("load_id").isin(redo)), "source_file", "left_semi").where(~recalled)
+    _append(store, again, lines, before)
+    if database:
+        publish_view(store, database)
+    return store.table()
+
+
 def merge_corrected_encounters(store: EncounterStore, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Merges delivered lines into the table: per patient the line of the latest file replaces the stored row.
 
@@ -98,6 +149,7 @@ def merge_corrected_encounters(store: EncounterStore, files: DataFrame, lines: D
     whom one file gives differing rows. They go to `left_out/<id>` of the store with their reasons. The
     stored table is replaced in one commit; merging the same files again changes nothing.
     """
+    files = not_withdrawn(store, files)
     sent = lines.join(files.select("source_file", "received_at"), "source_file").withColumn("reasons", line_faults())
     source = F.struct("received_at", "source_file").alias("source")
     row = F.struct(*ENCOUNTER_COLUMNS)

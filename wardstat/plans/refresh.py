@@ -36,9 +36,15 @@ def _loads(store: EncounterStore) -> list[str]:
     return [path.rstrip("/").rsplit("/", 1)[1] for path in commit.files] if commit else []
 
 
+def _folder(store: EncounterStore) -> str:
+    """Where the partial figures lie; recalled files may be part of earlier ones, so a recall starts a new folder."""
+    commit = store.latest()
+    return f"{store.root}/figures/{len(commit.withdrawn) if commit else 0}"
+
+
 def partial_figures(store: EncounterStore) -> DataFrame | None:
     """The stored partial figures, or None before the first refresh."""
-    folder = f"{store.root}/figures"
+    folder = _folder(store)
     path = store._Path(folder)
     return store.spark.read.schema(PARTIAL).parquet(f"{folder}/*") if store._fs.exists(path) else None
 
@@ -55,7 +61,7 @@ def refresh_figures(store: EncounterStore, lines: DataFrame) -> None:
         rows = rows.unionByName(seen, allowMissingColumns=True)
         for c, kind in (("source_file", "string"), ("received_at", "timestamp_ntz")):
             rows = rows.withColumn(c, F.lit(None).cast(kind))
-        rows.write.parquet(f"{store.root}/figures/{store.new_id()}")
+        rows.write.parquet(f"{_folder(store)}/{store.new_id()}")
         return
     done = {x.load_id for x in known.select("load_id").distinct().collect()}
     for turn, load_id in enumerate(loads, 1):
@@ -64,7 +70,7 @@ def refresh_figures(store: EncounterStore, lines: DataFrame) -> None:
             typed = typed_lines(lines.join(files, "source_file"), F.col("source_file"), F.col("received_at"))
             rows = _figures(typed, "source_file", "received_at").withColumns({"load_id": F.lit(load_id), "turn": F.lit(turn)})
             empty = spark.createDataFrame([(load_id, turn)], "load_id string, turn int")
-            rows.unionByName(empty, allowMissingColumns=True).write.parquet(f"{store.root}/figures/{load_id}")
+            rows.unionByName(empty, allowMissingColumns=True).write.parquet(f"{_folder(store)}/{load_id}")
 
 
 def monthly_figures(store: EncounterStore) -> DataFrame:

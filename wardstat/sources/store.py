@@ -60,6 +60,8 @@ class Commit:
     files: list[str] = field(default_factory=list)
     quarantine: list[str] = field(default_factory=list)
     dictionary: str | None = None
+    #: Names of recalled files, which no load takes in.
+    withdrawn: list[str] = field(default_factory=list)
 
 
 class EncounterStore:
@@ -93,7 +95,9 @@ class EncounterStore:
         finally:
             stream.close()
         body = json.loads(text)
-        return Commit(numbers[-1], body["segments"], body["files"], body["quarantine"], body.get("dictionary"))
+        return Commit(
+            numbers[-1], body["segments"], body["files"], body["quarantine"], body.get("dictionary"), body.get("withdrawn", [])
+        )
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -108,6 +112,7 @@ class EncounterStore:
                 "files": commit.files,
                 "quarantine": commit.quarantine,
                 "dictionary": commit.dictionary,
+                "withdrawn": commit.withdrawn,
             }
             out.write(bytearray(json.dumps(body).encode("utf-8")))
         finally:
@@ -130,9 +135,15 @@ class EncounterStore:
         segments = [base_segment] if base_segment else []
         self._write_commit(Commit(0, segments, [], []))
 
-    def table(self) -> DataFrame:
-        """The committed encounter table."""
-        c = self.latest()
+    def record_withdrawn(self, names: list[str]) -> None:
+        """Commits the names of recalled files alone, for files whose lines the table does not hold."""
+        c = self.latest() or Commit(-1)
+        withdrawn = sorted({*c.withdrawn, *names})
+        self._write_commit(Commit(c.number + 1, c.segments, c.files, c.quarantine, c.dictionary, withdrawn))
+
+    def table(self, commit: Commit | None = None) -> DataFrame:
+        """The committed encounter table, or what `commit` holds."""
+        c = commit or self.latest()
         if c is None or not c.segments:
             return self.spark.createDataFrame([], ENCOUNTER_SCHEMA)
         return self.spark.read.schema(ENCOUNTER_SCHEMA).parquet(*c.segments).select(*ENCOUNTER_COLUMNS)
@@ -164,13 +175,14 @@ class EncounterStore:
         rejected: DataFrame,
         replace: bool,
         dictionary: DataFrame | None = None,
+        onto: Commit | None = None,
     ) -> Commit:
         """Writes one load's rows, logs and spelling dictionary, then commits them.
 
         With `replace` the committed table becomes this load's rows alone (a full reload);
-        otherwise the rows are appended to the table.
+        otherwise the rows are appended to the table, or to what `onto` holds.
         """
-        before = self.latest() or Commit(-1)
+        before = onto or self.latest() or Commit(-1)
         seg, flog, quar, dic = (self.folder(k, load_id) for k in ("segments", "files", "quarantine", "dictionary"))
         rows.select(*ENCOUNTER_COLUMNS).write.mode("errorifexists").parquet(seg)
         accepted.select(*FILE_LOG_SCHEMA.names).write.mode("errorifexists").parquet(flog)
@@ -183,6 +195,7 @@ class EncounterStore:
             [flog] if replace else before.files + [flog],
             [quar] if replace else before.quarantine + [quar],
             dic if dictionary is not None else (None if replace else before.dictionary),
+            before.withdrawn,
         )
         self._write_commit(commit)
         return commit
@@ -195,6 +208,8 @@ class EncounterStore:
         rows.select(*ENCOUNTER_COLUMNS).write.mode("errorifexists").parquet(seg)
         if dictionary is not None:
             dictionary.select(*DICTIONARY_SCHEMA.names).write.mode("errorifexists").parquet(dic)
-        commit = Commit(before.number + 1, [seg], before.files, before.quarantine, dic if dictionary is not None else None)
+        commit = Commit(
+            before.number + 1, [seg], before.files, before.quarantine, dic if dictionary is not None else None, before.withdrawn
+        )
         self._write_commit(commit)
         return commit
