@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.exprs import rating_hundredths
 from wardstat.functions.parsing import amount_value
-from wardstat.plans import findings
+from wardstat.plans import findings, reports
 from wardstat.plans.loading import append_encounter_files, load_encounter_files
 from wardstat.schema import ENCOUNTER_SCHEMA
 from wardstat.sources import jdbc
@@ -69,10 +69,17 @@ def test_export_fails_whole(spark, tables):
     assert sorted(map(str, jdbc.read_jdbc(spark, url, "encounters").collect())) == before
 
 
-@pytest.mark.parametrize("report", ["bed_type_totals", "season_totals", "coverage_totals", "revenue_totals"])
-def test_an_empty_table_has_a_grand_total(spark, report):
-    rows = getattr(findings, report)(spark.createDataFrame([], ENCOUNTER_SCHEMA)).collect()
-    assert [x.level for x in rows] == ["all"]
+@pytest.mark.parametrize(
+    "totals",
+    [
+        findings.bed_type_totals,
+        findings.revenue_totals,
+        lambda enc: findings.season_totals(reports.seasonal_admissions(enc)),
+        lambda enc: findings.coverage_totals(reports.insurance_coverage(enc)),
+    ],
+)
+def test_an_empty_table_has_a_grand_total(spark, totals):
+    assert [x.level for x in totals(spark.createDataFrame([], ENCOUNTER_SCHEMA)).collect()] == ["all"]
 
 
 def test_numbers_at_their_limits(spark):

@@ -128,71 +128,75 @@ def net_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bed_admissions_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.bed_admissions_matrix(_enc(spark, tables_dir))
+    return charts.bed_admissions_matrix(bed_flow(spark, tables_dir))
 
 
 def bed_discharges_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.bed_discharges_matrix(_enc(spark, tables_dir))
+    return charts.bed_discharges_matrix(bed_flow(spark, tables_dir))
 
 
 def diagnosis_test_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.diagnosis_test_points(_enc(spark, tables_dir))
+    return charts.diagnosis_test_points(tests_by_diagnosis(spark, tables_dir))
 
 
 def billing_for_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.billing_for_year(_enc(spark, tables_dir))
+    return charts.billing_for_year(billing_by_diagnosis(spark, tables_dir))
 
 
 def workload_for_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.workload_for_years(_enc(spark, tables_dir))
+    """Rows of other years are not read."""
+    years = [2023]
+    return charts.workload_for_years(reports.doctor_workload(charts.admitted_in(_enc(spark, tables_dir), years)), years)
 
 
 def diagnosis_share_of_top(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.diagnosis_share_of_top(_enc(spark, tables_dir))
+    return charts.diagnosis_share_of_top(top_diagnoses(spark, tables_dir))
 
 
 def bed_flow_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.bed_flow_segments(_enc(spark, tables_dir))
+    return charts.bed_flow_segments(bed_flow(spark, tables_dir))
 
 
 def seasonal_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.seasonal_segments(_enc(spark, tables_dir))
+    return charts.seasonal_segments(seasonal_admissions(spark, tables_dir))
 
 
 def workload_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.workload_segments(_enc(spark, tables_dir))
+    """Rows of other years are not read."""
+    years = (2022, 2024)
+    return charts.workload_segments(reports.doctor_workload(charts.admitted_in(_enc(spark, tables_dir), years)), years)
 
 
 def coverage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.coverage_series(_enc(spark, tables_dir))
+    return charts.coverage_series(insurance_coverage(spark, tables_dir))
 
 
 def timeliness_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.timeliness_series(_enc(spark, tables_dir))
+    return charts.timeliness_series(followup_timeliness(spark, tables_dir))
 
 
 def lab_demand_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return charts.lab_demand_series(_enc(spark, tables_dir))
+    return charts.lab_demand_series(lab_demand_by_year(spark, tables_dir))
 
 
 def admission_month_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.admission_month_extremes(_enc(spark, tables_dir))
+    return findings.admission_month_extremes(monthly_admissions(spark, tables_dir))
 
 
 def stay_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.stay_extremes(_enc(spark, tables_dir))
+    return findings.stay_extremes(length_of_stay(spark, tables_dir))
 
 
 def billing_extremes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.billing_extremes_by_year(_enc(spark, tables_dir))
+    return findings.billing_extremes_by_year(billing_by_diagnosis(spark, tables_dir))
 
 
 def test_volume_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.test_volume_extremes(_enc(spark, tables_dir))
+    return findings.test_volume_extremes(test_volume(spark, tables_dir))
 
 
 def recovery_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.recovery_extremes(_enc(spark, tables_dir))
+    return findings.recovery_extremes(doctor_recovery_time(spark, tables_dir))
 
 
 def bed_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,11 +204,11 @@ def bed_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.season_totals(_enc(spark, tables_dir))
+    return findings.season_totals(seasonal_admissions(spark, tables_dir))
 
 
 def coverage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return findings.coverage_totals(_enc(spark, tables_dir))
+    return findings.coverage_totals(insurance_coverage(spark, tables_dir))
 
 
 def revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

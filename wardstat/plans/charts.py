@@ -1,7 +1,7 @@
-"""Chart-ready datasets derived from the reports.
+"""Chart-ready datasets derived from finished reports.
 
-These reshape already-aggregated report rows (bounded by months, bed types, diagnoses,
-doctors and years), so their windows and pivots run over small inputs.
+Each function takes the rows of one report, computed just now or read back from where it was stored. These are
+bounded by months, bed types, diagnoses, doctors and years, so windows and pivots run over small inputs.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.operators.reshape import encode_by_order, melt, pivot_known, row_label
+from wardstat.operators.reshape import encode_by_list, encode_by_order, melt, pivot_known, row_label
 from wardstat.operators.stacking import share_of_total, stack_segments
-from wardstat.plans import reports
 from wardstat.schema import NAMED_TESTS, SEASONS
 
 # Bed types that get a column in the stacked bed charts, as (output column, bed type).
@@ -33,51 +32,49 @@ LAB_SERIES = [
 ]
 
 
-def _known_bed_rows(enc: DataFrame) -> DataFrame:
-    flow = reports.bed_flow(enc)
+def _known_bed_rows(flow: DataFrame) -> DataFrame:
     return flow.where(F.col("month").isNotNull() & F.col("bed_occupancy").isNotNull())
 
 
-def bed_admissions_matrix(enc: DataFrame) -> DataFrame:
+def bed_admissions_matrix(flow: DataFrame) -> DataFrame:
     """Monthly admissions with one column per bed type."""
-    wide = pivot_known(_known_bed_rows(enc), "month", "bed_occupancy", "total_monthly_admissions", BED_TYPES)
+    wide = pivot_known(_known_bed_rows(flow), "month", "bed_occupancy", "total_monthly_admissions", BED_TYPES)
     return wide.orderBy("month")
 
 
-def bed_discharges_matrix(enc: DataFrame) -> DataFrame:
+def bed_discharges_matrix(flow: DataFrame) -> DataFrame:
     """Monthly discharges with one column per bed type."""
-    wide = pivot_known(_known_bed_rows(enc), "month", "bed_occupancy", "total_monthly_discharges", BED_TYPES)
+    wide = pivot_known(_known_bed_rows(flow), "month", "bed_occupancy", "total_monthly_discharges", BED_TYPES)
     return wide.orderBy("month")
 
 
-def diagnosis_test_points(enc: DataFrame) -> DataFrame:
+def diagnosis_test_points(tests: DataFrame) -> DataFrame:
     """One point per diagnosis and named test with numeric axis positions and a label."""
     ct = encode_by_order(
-        reports.tests_by_diagnosis(enc),
+        tests,
         [F.col("total_tests").desc(), F.lower("diagnosis").asc_nulls_first()],
         "diagnosis_m",
     )
     cols = [out for out, _ in NAMED_TESTS]
     long = melt(ct, ["diagnosis", "diagnosis_m"], list(zip(cols, TEST_POINT_NAMES)), "tests", "total_tests")
-    pos = F.array_position(F.array(*[F.lit(n) for n in TEST_POINT_NAMES]), F.col("tests")) - 1
     return long.select(
         "diagnosis",
         "tests",
         F.col("total_tests").cast("long").alias("total_tests"),
         "diagnosis_m",
-        pos.cast("int").alias("tests_m"),
+        encode_by_list("tests", TEST_POINT_NAMES).alias("tests_m"),
         row_label(["diagnosis", "tests", "total_tests"]).alias("label"),
     )
 
 
-def billing_for_year(enc: DataFrame, year: int = 2023, scope: str | None = None) -> DataFrame:
+def billing_for_year(billing: DataFrame, year: int = 2023, scope: str | None = None) -> DataFrame:
     """One admission year of billing_by_diagnosis with the chart's axis ceiling.
 
     axis_max is 1.1 times the largest total billing of that year (scope 'year') or of all years
     (scope 'all'); the default scope is 'all' for 2023 and 'year' otherwise.
     """
     scope = scope or ("all" if year == 2023 else "year")
-    rows = reports.billing_by_diagnosis(enc)
+    rows = billing
     if scope == "year":
         rows = rows.where(F.col("years") == year)
     top = F.max("total_billing").over(Window.partitionBy())
@@ -85,27 +82,27 @@ def billing_for_year(enc: DataFrame, year: int = 2023, scope: str | None = None)
     return rows.withColumn("axis_max", ceiling).where(F.col("years") == year)
 
 
-def _admitted_in(enc: DataFrame, years: Sequence[int]) -> DataFrame:
+def admitted_in(enc: DataFrame, years: Sequence[int]) -> DataFrame:
     """Rows admitted in the given years, by date ranges that the scan can skip files with."""
     day = F.col("admit_date")
     spans = [(day >= F.make_date(F.lit(y), F.lit(1), F.lit(1))) & (day <= F.make_date(F.lit(y), F.lit(12), F.lit(31))) for y in years]
     return enc.where(reduce(Column.__or__, spans, F.lit(False)))
 
 
-def workload_for_years(enc: DataFrame, years: Iterable[int] = (2023,)) -> DataFrame:
-    """doctor_workload restricted to a set of admission years; rows of other years are not read."""
-    return reports.doctor_workload(_admitted_in(enc, list(years)))
+def workload_for_years(workload: DataFrame, years: Iterable[int] = (2023,)) -> DataFrame:
+    """doctor_workload restricted to a set of admission years."""
+    return workload.where(F.col("years").isin(list(years)))
 
 
-def diagnosis_share_of_top(enc: DataFrame) -> DataFrame:
+def diagnosis_share_of_top(top: DataFrame) -> DataFrame:
     """Each top diagnosis's share of the top five's total."""
-    return share_of_total(reports.top_diagnoses(enc), "diagnosis_count")
+    return share_of_total(top, "diagnosis_count")
 
 
-def bed_flow_segments(enc: DataFrame) -> DataFrame:
+def bed_flow_segments(flow: DataFrame) -> DataFrame:
     """Segments of the monthly stacked admission and discharge bars, bed types in name order."""
     long = melt(
-        _known_bed_rows(enc),
+        _known_bed_rows(flow),
         ["month", "bed_occupancy"],
         [("total_monthly_admissions", "admissions"), ("total_monthly_discharges", "discharges")],
         "measure",
@@ -115,25 +112,25 @@ def bed_flow_segments(enc: DataFrame) -> DataFrame:
     return seg.select("month", "measure", "bed_occupancy", F.col("value").cast("long"), "seg_start", "seg_end", "bar_total")
 
 
-def seasonal_segments(enc: DataFrame) -> DataFrame:
+def seasonal_segments(seasonal: DataFrame) -> DataFrame:
     """Segments of the yearly admission bars stacked by season, in calendar order."""
-    rows = reports.seasonal_admissions(enc).where(F.col("years").isNotNull() & F.col("season").isNotNull())
+    rows = seasonal.where(F.col("years").isNotNull() & F.col("season").isNotNull())
     order = F.array_position(F.array(*[F.lit(name) for name, _ in SEASONS]), F.col("season"))
     seg = stack_segments(rows.withColumnRenamed("seasonal_admissions", "value"), ["years"], [order])
     return seg.select("years", "season", "value", "seg_start", "seg_end", "bar_total")
 
 
-def workload_segments(enc: DataFrame, years: tuple[int, int] = (2022, 2024)) -> DataFrame:
+def workload_segments(workload: DataFrame, years: tuple[int, int] = (2022, 2024)) -> DataFrame:
     """Per doctor, patients attended in two years stacked into one bar, earlier year first."""
-    rows = reports.doctor_workload(_admitted_in(enc, years)).where(F.col("doctor").isNotNull())
+    rows = workload_for_years(workload, years).where(F.col("doctor").isNotNull())
     seg = stack_segments(rows.withColumnRenamed("patients_attended", "value"), [F.lower("doctor")], [F.col("years")])
     return seg.select("doctor", "years", "value", "seg_start", "seg_end", "bar_total")
 
 
-def coverage_series(enc: DataFrame) -> DataFrame:
+def coverage_series(coverage: DataFrame) -> DataFrame:
     """Billed and insured totals per diagnosis as (diagnosis, series, value) rows."""
     return melt(
-        reports.insurance_coverage(enc),
+        coverage,
         ["diagnosis"],
         [("total_billing_amount", "Billed Amount"), ("total_insurance_covered", "Insured Amount")],
         "series",
@@ -141,10 +138,10 @@ def coverage_series(enc: DataFrame) -> DataFrame:
     )
 
 
-def timeliness_series(enc: DataFrame) -> DataFrame:
+def timeliness_series(timeliness: DataFrame) -> DataFrame:
     """Early and late follow-up percentages per diagnosis as (diagnosis, series, value) rows."""
     return melt(
-        reports.followup_timeliness(enc),
+        timeliness,
         ["diagnosis"],
         [("early_followup_percentage", "Early"), ("late_followup_percentage", "Late")],
         "series",
@@ -152,7 +149,7 @@ def timeliness_series(enc: DataFrame) -> DataFrame:
     )
 
 
-def lab_demand_series(enc: DataFrame) -> DataFrame:
+def lab_demand_series(demand: DataFrame) -> DataFrame:
     """Yearly counts of the five named tests as (years, series, value) rows."""
-    rows = reports.lab_demand_by_year(enc).where(F.col("years").isNotNull())
+    rows = demand.where(F.col("years").isNotNull())
     return melt(rows, ["years"], LAB_SERIES, "series", "value")

@@ -1,7 +1,7 @@
-"""One run of the report page: rebuild the bed table, then compute and store every dataset.
+"""One run of the report page: compute and store every report, then the bed table and charts from them.
 
-The encounter table is read once and persisted (memory, spilling to disk) so the sixteen
-reports, two script queries and their chart datasets scan it from the cache. Each dataset is
+Each report is computed once, reading only its own columns of the encounter table. Chart datasets and the
+bed table start from the stored reports. Each dataset is
 written to its own Parquet folder below the run folder, where a dashboard reads it. The datasets
 are independent small jobs, so a few are submitted at once and share the executors.
 """
@@ -9,9 +9,8 @@ are independent small jobs, so a few are submitted at once and share the executo
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,61 +41,65 @@ REPORTS = {
     "lab_demand_by_year": reports.lab_demand_by_year,
     "doctor_recovery_time": reports.doctor_recovery_time,
     "net_revenue_by_year": reports.net_revenue_by_year,
+    "bed_type_totals": findings.bed_type_totals,
+    "revenue_totals": findings.revenue_totals,
 }
 
-# Dataset writes submitted at the same time. Each is a small job over the cached table whose later
+# Dataset writes submitted at the same time. Each is a small job whose later
 # stages use few tasks, so running several together keeps the executors busy.
 CONCURRENT_WRITES = 4
 
+# Chart datasets, each as (report it starts from, function of that report's rows).
 CHART_DATASETS = {
-    "bed_admissions_matrix": charts.bed_admissions_matrix,
-    "bed_discharges_matrix": charts.bed_discharges_matrix,
-    "diagnosis_test_points": charts.diagnosis_test_points,
-    "billing_2022": lambda enc: charts.billing_for_year(enc, 2022),
-    "billing_2023": lambda enc: charts.billing_for_year(enc, 2023),
-    "billing_2024": lambda enc: charts.billing_for_year(enc, 2024),
-    "workload_2023": lambda enc: charts.workload_for_years(enc, [2023]),
-    "workload_2022_2024": lambda enc: charts.workload_for_years(enc, [2022, 2024]),
-    "diagnosis_share_of_top": charts.diagnosis_share_of_top,
-    "bed_flow_segments": charts.bed_flow_segments,
-    "seasonal_segments": charts.seasonal_segments,
-    "workload_segments": charts.workload_segments,
-    "coverage_series": charts.coverage_series,
-    "timeliness_series": charts.timeliness_series,
-    "lab_demand_series": charts.lab_demand_series,
-    "admission_month_extremes": findings.admission_month_extremes,
-    "stay_extremes": findings.stay_extremes,
-    "billing_extremes_by_year": findings.billing_extremes_by_year,
-    "test_volume_extremes": findings.test_volume_extremes,
-    "recovery_extremes": findings.recovery_extremes,
-    "bed_type_totals": findings.bed_type_totals,
-    "season_totals": findings.season_totals,
-    "coverage_totals": findings.coverage_totals,
-    "revenue_totals": findings.revenue_totals,
+    "bed_admissions_matrix": ("bed_flow", charts.bed_admissions_matrix),
+    "bed_discharges_matrix": ("bed_flow", charts.bed_discharges_matrix),
+    "diagnosis_test_points": ("tests_by_diagnosis", charts.diagnosis_test_points),
+    "billing_2022": ("billing_by_diagnosis", partial(charts.billing_for_year, year=2022)),
+    "billing_2023": ("billing_by_diagnosis", partial(charts.billing_for_year, year=2023)),
+    "billing_2024": ("billing_by_diagnosis", partial(charts.billing_for_year, year=2024)),
+    "workload_2023": ("doctor_workload", partial(charts.workload_for_years, years=[2023])),
+    "workload_2022_2024": ("doctor_workload", partial(charts.workload_for_years, years=[2022, 2024])),
+    "diagnosis_share_of_top": ("top_diagnoses", charts.diagnosis_share_of_top),
+    "bed_flow_segments": ("bed_flow", charts.bed_flow_segments),
+    "seasonal_segments": ("seasonal_admissions", charts.seasonal_segments),
+    "workload_segments": ("doctor_workload", charts.workload_segments),
+    "coverage_series": ("insurance_coverage", charts.coverage_series),
+    "timeliness_series": ("followup_timeliness", charts.timeliness_series),
+    "lab_demand_series": ("lab_demand_by_year", charts.lab_demand_series),
+    "admission_month_extremes": ("monthly_admissions", findings.admission_month_extremes),
+    "stay_extremes": ("length_of_stay", findings.stay_extremes),
+    "billing_extremes_by_year": ("billing_by_diagnosis", findings.billing_extremes_by_year),
+    "test_volume_extremes": ("test_volume", findings.test_volume_extremes),
+    "recovery_extremes": ("doctor_recovery_time", findings.recovery_extremes),
+    "season_totals": ("seasonal_admissions", findings.season_totals),
+    "coverage_totals": ("insurance_coverage", findings.coverage_totals),
 }
 
 
 def run_all_reports(enc: DataFrame, out_dir: str, bed_table: str = catalog.BED_TABLE) -> DataFrame:
     """Rebuilds `bed_table`, writes every dataset below `out_dir`, returns (dataset, rows, path)."""
     spark = enc.sparkSession
-    cached = enc.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        catalog.rebuild_bed_occupancy_table(cached, bed_table)
-        datasets = {**REPORTS, **CHART_DATASETS}
-
-        def write(name: str) -> None:
-            datasets[name](cached).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-
-        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-            for done in [pool.submit(write, name) for name in datasets]:
-                done.result()
-    finally:
-        cached.unpersist()
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    def write(name: str) -> None:
+        if name in REPORTS:
+            rows = REPORTS[name](enc)
+        else:
+            report, build = CHART_DATASETS[name]
+            rows = build(stored(report))
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(write, REPORTS))
+        list(pool.map(write, CHART_DATASETS))
+    materialize(stored("bed_flow"), bed_table)
     index = [
-        spark.read.parquet(f"{out_dir}/{name}")
+        stored(name)
         .agg(F.count("*").alias("rows"))
         .select(F.lit(name).alias("dataset"), "rows", F.lit(f"{out_dir}/{name}").alias("path"))
-        for name in datasets
+        for name in [*REPORTS, *CHART_DATASETS]
     ]
     return reduce(DataFrame.unionByName, index)
 

@@ -1,7 +1,7 @@
 """Findings the dashboard states in prose, computed from the data instead of written by hand.
 
-Extremes name the highest and lowest rows of a report (ties kept); totals add subtotal and
-grand-total rows with a rollup over the per-group partial figures.
+Most take the rows of a finished report; two count encounters themselves. Extremes name the highest and
+lowest rows of a report (ties kept); totals add a grand-total row to the per-group figures.
 """
 
 from __future__ import annotations
@@ -9,30 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.functions.exprs import admit_year, exact_ratio, net_amount, percent, season_of
+from wardstat.functions.exprs import admit_year, exact_ratio, net_amount, percent
 from wardstat.operators.grouping import ci_aggregate
 from wardstat.operators.ranking import extremes
-from wardstat.plans import reports
 
 
-def admission_month_extremes(enc: DataFrame) -> DataFrame:
-    return extremes(reports.monthly_admissions(enc), "month", "monthly_patient_admissions")
+def admission_month_extremes(monthly: DataFrame) -> DataFrame:
+    return extremes(monthly, "month", "monthly_patient_admissions")
 
 
-def stay_extremes(enc: DataFrame) -> DataFrame:
-    return extremes(reports.length_of_stay(enc), "diagnosis", "avg_stay")
+def stay_extremes(stays: DataFrame) -> DataFrame:
+    return extremes(stays, "diagnosis", "avg_stay")
 
 
-def billing_extremes_by_year(enc: DataFrame) -> DataFrame:
-    return extremes(reports.billing_by_diagnosis(enc), "diagnosis", "total_billing", by=["years"])
+def billing_extremes_by_year(billing: DataFrame) -> DataFrame:
+    return extremes(billing, "diagnosis", "total_billing", by=["years"])
 
 
-def test_volume_extremes(enc: DataFrame) -> DataFrame:
-    return extremes(reports.test_volume(enc), "test", "test_count")
+def test_volume_extremes(volume: DataFrame) -> DataFrame:
+    return extremes(volume, "test", "test_count")
 
 
-def recovery_extremes(enc: DataFrame) -> DataFrame:
-    return extremes(reports.doctor_recovery_time(enc), "doctor", "avg_recovery_days")
+def recovery_extremes(recovery: DataFrame) -> DataFrame:
+    return extremes(recovery, "doctor", "avg_recovery_days")
 
 
 def _level(gid_name: str, group_level: str) -> F.Column:
@@ -63,25 +62,15 @@ def bed_type_totals(enc: DataFrame) -> DataFrame:
     return _count_with_share(per, "bed_occupancy", "bed_type")
 
 
-def season_totals(enc: DataFrame) -> DataFrame:
-    """Admissions per season over all years and overall, with each one's share."""
-    per = enc.groupBy(season_of().alias("season")).agg(F.count("*").alias("admissions"))
+def season_totals(seasonal: DataFrame) -> DataFrame:
+    """Admissions per season over all years and overall, with each one's share, from seasonal_admissions."""
+    per = seasonal.groupBy("season").agg(F.sum("seasonal_admissions").alias("admissions"))
     return _count_with_share(per, "season", "season")
 
 
-def coverage_totals(enc: DataFrame) -> DataFrame:
+def coverage_totals(coverage: DataFrame) -> DataFrame:
     """insurance_coverage per diagnosis plus an overall row computed from the totals."""
-    per = ci_aggregate(
-        enc,
-        ["diagnosis"],
-        ["diagnosis"],
-        {
-            "total_billing_amount": ("sum", F.sum(F.col("billing_amount").cast("long"))),
-            "total_insurance_covered": ("sum", F.sum(F.col("health_insurance_amount").cast("long"))),
-            "number_of_patients": ("sum", F.count("*")),
-        },
-    )
-    rolled = _with_total(per, "diagnosis", "total_billing_amount", "total_insurance_covered", "number_of_patients")
+    rolled = _with_total(coverage, "diagnosis", "total_billing_amount", "total_insurance_covered", "number_of_patients")
     rolled = rolled.fillna(0, ["number_of_patients"])
     return rolled.select(
         _level("_g", "diagnosis").alias("level"),

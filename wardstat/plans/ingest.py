@@ -295,7 +295,9 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     pairs.persist(StorageLevel.MEMORY_AND_DISK)
     status = ordered.join(header_status(files), "source_file").join(per_file, "source_file", "left")
     if stored is not None:
-        stored_keys = stored.select(F.col("patient_id").alias("_key"))
+        # The range of the delivered keys reaches the scan, which skips the row groups outside it.
+        span = keys.agg(F.min("_key"), F.max("_key")).first()
+        stored_keys = stored.where(F.col("patient_id").between(*span)).select(F.col("patient_id").alias("_key"))
         hit = keys.join(stored_keys, "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
         status = status.join(hit, "source_file", "left")
     else:

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.functions.parsing import key_value
 from wardstat.operators.spellings import canonical_spellings
 from wardstat.plans.ingest import accepted_rows, decide_files, file_log, line_faults, typed_lines, unify_spellings
 from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import Commit, EncounterStore
+from wardstat.sources.tables import new_run_dir
 
 
 def publish_view(store: EncounterStore, database: str, name: str = "encounters") -> None:
@@ -71,7 +71,9 @@ def pending_files(store: EncounterStore, files: DataFrame) -> DataFrame:
 
 def _append(store: EncounterStore, files: DataFrame, lines: DataFrame, onto: Commit | None = None) -> None:
     """Decides on `files` and commits the lines of those that pass after the rows of `onto`, by default the table."""
-    sent = lines.join(files.select("source_file"), "source_file", "left_semi")
+    # Lines of one delivery lie together, so the range of file names lets the scan skip most of the others.
+    span = files.agg(F.min("source_file"), F.max("source_file")).first()
+    sent = lines.where(F.col("source_file").between(*span)).join(files.select("source_file"), "source_file", "left_semi")
     decided = decide_files(files, sent, store.table(onto)).cache()
     load_id = store.new_id()
     rows, dictionary = unify_spellings(accepted_rows(sent, decided), stored_dictionary(store))
@@ -150,18 +152,21 @@ def merge_corrected_encounters(store: EncounterStore, files: DataFrame, lines: D
     stored table is replaced in one commit; merging the same files again changes nothing.
     """
     files = not_withdrawn(store, files)
-    sent = lines.join(files.select("source_file", "received_at"), "source_file").withColumn("reasons", line_faults())
+    sent = lines.join(files.select("source_file", "received_at"), "source_file")
     source = F.struct("received_at", "source_file").alias("source")
+    parsed_dir = new_run_dir(store.spark, "parsed-lines")
+    typed_lines(sent, source, line_faults().alias("reasons"), F.struct(*sent.columns).alias("line")).write.parquet(parsed_dir)
+    parsed = store.spark.read.parquet(parsed_dir)
+
     row = F.struct(*ENCOUNTER_COLUMNS)
-    typed = typed_lines(sent.where(F.size("reasons") == 0), source)
-    per_file = typed.groupBy("patient_id", "source").agg(F.min(row).alias("row"), F.max(row).alias("other"))
+    sound = parsed.where(F.size("reasons") == 0)
+    per_file = sound.groupBy("patient_id", "source").agg(F.min(row).alias("row"), F.max(row).alias("other"))
     agree = F.col("row").eqNullSafe(F.col("other"))
     newest = per_file.where(agree).groupBy("patient_id").agg(F.max_by("row", "source").alias("row"))
 
-    torn = per_file.where(~agree).select(F.col("patient_id").alias("_key"), "source.source_file", F.lit(True).alias("_torn"))
-    keyed = sent.withColumn("_key", key_value("patient_id")).join(torn, ["source_file", "_key"], "left")
-    faults = F.when(F.col("_torn") & (F.size("reasons") == 0), F.array(F.lit("differing_rows"))).otherwise(F.col("reasons"))
-    left_out = keyed.withColumn("reasons", faults).where(F.size("reasons") > 0).drop("_key", "_torn")
+    torn = per_file.where(~agree).select("patient_id", "source", F.lit(True).alias("torn"))
+    faults = F.when(F.col("torn") & (F.size("reasons") == 0), F.array(F.lit("differing_rows"))).otherwise(F.col("reasons"))
+    left_out = parsed.join(torn, ["patient_id", "source"], "left").select("line.*", faults.alias("reasons")).where(F.size("reasons") > 0)
     left_out.write.parquet(store.folder("left_out", store.new_id()))
 
     both = store.table().alias("old").join(newest.alias("new"), "patient_id", "full_outer")
