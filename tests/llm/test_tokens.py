@@ -9,7 +9,7 @@ import pytest
 
 from wardstat.llm.packing import pack, pack_documents
 from wardstat.llm.pieces import encode_pieces
-from wardstat.llm.token_counts import count_tokens
+from wardstat.llm.token_counts import Merges, count_tokens
 
 BITS = ["'s", "'", "s", "re", "'RE", " ", "   ", "\n", "\t", "a", "The", "B1", "²", "é", "é", "!", "&&", "…", "　", "<|endoftext|>", "<|ENDOFTEXT|>", "日本", "😀", "|", "=="]
 
@@ -33,6 +33,16 @@ def test_counts(texts):
     assert {x.id: (x.n_bytes, x.n_tokens) for x in count_tokens(texts, path("byte_bpe_50k.json")).collect()} == expected
 
 
+def test_transducer_counts_words_as_the_library_does(monkeypatch):
+    from tokenizers import Tokenizer
+
+    tokenizer, merges = Tokenizer.from_file(path("byte_bpe_50k.json")), Merges(path("byte_bpe_50k.json"))
+    monkeypatch.setattr(merges, "GREATEST", 5000)
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 40))) for letters in ("aeinrst", "éßü日本", "=-_.!*", "a", "=") for _ in range(800)]
+    assert [merges.count(x) for x in words] == [len(x.ids) for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+
 def test_pieces(texts):
     from sentencepiece import SentencePieceProcessor
 

@@ -1,16 +1,17 @@
-"""Count a byte-level BPE tokenizer's tokens with a compiled transducer.
+"""Count a byte-level BPE tokenizer's tokens with two compiled transducers.
 
-The tokenizer's splitting rule is compiled into a deterministic transducer over character kinds:
-each transition says whether a word ends before the character, and a word that ends emits its token
-count. Text is cut into chunks that are read side by side. As the state in which a chunk starts is not
+The tokenizer's splitting rule is compiled into a deterministic transducer over character kinds, whose
+transitions say whether a word ends before the character. Its merges are compiled into a second one over the
+bytes of words, whose transitions carry how many tokens each byte adds. Text is cut into chunks that are read side by side. As the state in which a chunk starts is not
 known, each chunk is first read from every state; these state maps compose in a parallel prefix scan,
 which gives the true starting states for the pass that emits.
 
-A word's count comes from the tokenizer itself, once for each word a task meets.
+Each word that a worker meets is read by the second transducer once.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -131,14 +132,99 @@ def count_block(data: np.ndarray, bounds: np.ndarray, counts: ByContent, special
     return np.diff(total[np.searchsorted(starts, ends)])
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: visible Latin-1 characters stand for
+    themselves, and the other bytes follow in order from U+0100."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [x for x in range(256) if x not in visible]
+    return {chr(x): x for x in visible} | {chr(0x100 + i): x for i, x in enumerate(hidden)}
+
+
+class Merges:
+    """BPE merges as a deterministic transducer over bytes, which emits how many tokens each byte adds.
+
+    A word's tokens are the one path in which every two neighbours stay apart when encoded alone. A state
+    holds the places of the word where a longer token may still start: the bytes since then, the token that ends
+    there, and the tokens up to there less those of the whole. Transitions are built when a word first needs
+    them. A byte may take tokens away, when it lets earlier ones merge.
+    """
+
+    GREATEST = 500_000  # transitions kept; then building starts afresh, which changes no count
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)
+        letters = byte_letters()
+        self.special = {x["content"] for x in model["added_tokens"]}
+        pairs = [x.split(" ") if isinstance(x, str) else x for x in model["model"]["merges"]]
+        self.rank = {tuple(bytes(letters[c] for c in part) for part in pair): i for i, pair in enumerate(pairs)}
+        self.parts = {a + b: (a, b) for a, b in self.rank}
+        self.tokens = {bytes([x]) for x in range(256)} | self.parts.keys()
+        self.beginnings = {x[:i] for x in self.parts for i in range(1, len(x))}
+        self.known: dict[tuple[bytes, bytes], bool] = {}
+        self.clear()
+
+    def clear(self) -> None:
+        self.states = [((b"", b"", 0),)]
+        self.numbers = {self.states[0]: 0}
+        self.steps: dict[int, tuple[int, int]] = {}
+        self.known.clear()
+
+    def apart(self, left: bytes, right: bytes) -> bool:
+        """Whether two tokens stay apart: no merge across their border comes before those within them."""
+        key = (left, right)
+        if key not in self.known:
+            self.known[key] = self._apart(left, right)
+        return self.known[key]
+
+    def _apart(self, left: bytes, right: bytes) -> bool:
+        never = len(self.rank)
+        left_grows = right_grows = never
+        while True:
+            across = self.rank.get((left, right), never)
+            if across < left_grows and across <= right_grows and across < never:
+                return False
+            made = [self.rank[self.parts[x]] if x in self.parts else -1 for x in (left, right)]
+            if max(made) < 0:
+                return True
+            if made[0] >= made[1]:  # undo the latest merge
+                left_grows, left = made[0], self.parts[left][1]
+            else:
+                right_grows, right = made[1], self.parts[right][0]
+
+    def step(self, state: int, byte: int) -> tuple[int, int]:
+        """Builds a transition: the next state and the tokens that the byte adds."""
+        grown = [(since + bytes([byte]), before, n) for since, before, n in self.states[state]]
+        token, added = next((x, n + 1) for x, before, n in grown if x in self.tokens and (not before or self.apart(before, x)))
+        after = tuple((x, before, n - added) for x, before, n in grown if x in self.beginnings) + ((b"", token, 0),)
+        if after not in self.numbers:
+            self.numbers[after] = len(self.states)
+            self.states.append(after)
+        return self.numbers[after], added
+
+    def count(self, word: str) -> int:
+        """Tokens of one word; a special string is one."""
+        if word in self.special:
+            return 1
+        if len(self.steps) > self.GREATEST:
+            self.clear()
+        state = total = 0
+        steps = self.steps
+        for byte in word.encode("utf-8", "replace"):
+            key = state << 8 | byte
+            found = steps.get(key)
+            if found is None:
+                found = steps[key] = self.step(state, byte)
+            state, added = found
+            total += added
+        return total
+
+
 @cache
 def word_counts(path: str) -> tuple[ByContent, list[str]]:
     """Token counts by word, kept for a worker's later tasks, and the tokenizer's special strings."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
-    return ByContent(lambda words: [[len(x.ids)] for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)] if words else []), special
+    merges = Merges(path)
+    return ByContent(lambda words: [[merges.count(x)] for x in words]), sorted(merges.special)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
