@@ -238,8 +238,8 @@ def _resolve_conflicts(contested: DataFrame) -> DataFrame:
 
     Every round is one write to the shared folder, which the next round reads, so a round costs the same
     however many came before. A key's window holds one row per file with that key. Figures per file are
-    aggregates with map-side combining, so a file holding a large share of the keys never gathers
-    them in one task.
+    aggregates with map-side combining, and only they are broadcast, so a file holding a large share of
+    the keys never gathers them in one task.
     """
     spark = contested.sparkSession
     run = new_run_dir(spark, "file-conflicts")
@@ -248,13 +248,13 @@ def _resolve_conflicts(contested: DataFrame) -> DataFrame:
     while not rounds or not undecided.isEmpty():
         first = undecided.withColumn("_first", F.min("_ord").over(by_key))
         wins = first.groupBy("_ord").agg(F.every(F.col("_first") == F.col("_ord")).alias("_wins"))
-        against = first.join(wins.withColumnRenamed("_ord", "_first"), "_first")
+        against = first.join(F.broadcast(wins.withColumnRenamed("_ord", "_first")), "_first")
         verdict = against.groupBy("_ord").agg(
             F.every(F.col("_first") == F.col("_ord")).alias("_wins"),
             F.some((F.col("_first") != F.col("_ord")) & F.col("_wins")).alias("_loses"),
         )
         rounds.append(f"{run}/{len(rounds)}")
-        undecided.join(verdict, "_ord").write.parquet(rounds[-1])
+        undecided.join(F.broadcast(verdict), "_ord").write.parquet(rounds[-1])
         undecided = spark.read.parquet(rounds[-1]).where("not _wins and not _loses").select("_key", "_ord")
     return spark.read.parquet(*rounds).where("_loses").select("_ord").distinct()
 
@@ -293,10 +293,11 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     ordered = order_files(files)
     per_file, keys, pairs = file_figures(lines)
     pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    # Fills the cache: Spark then plans the joins below by the true size of the keys, and broadcasts files rather than keys.
+    span = keys.agg(F.min("_key"), F.max("_key")).first()
     status = ordered.join(header_status(files), "source_file").join(per_file, "source_file", "left")
     if stored is not None:
         # The range of the delivered keys reaches the scan, which skips the row groups outside it.
-        span = keys.agg(F.min("_key"), F.max("_key")).first()
         stored_keys = stored.where(F.col("patient_id").between(*span)).select(F.col("patient_id").alias("_key"))
         hit = keys.join(stored_keys, "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
         status = status.join(hit, "source_file", "left")
@@ -314,20 +315,19 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     status = status.withColumn("_candidate", candidate).cache()
 
     candidates = status.where("_candidate").select("source_file", "_ord")
-    holders = keys.join(candidates, "source_file", "inner").select("_key", "_ord")
-    shared = holders.groupBy("_key").agg(F.count("*").alias("_c")).where(F.col("_c") > 1)
-    contested = holders.join(shared, "_key", "left_semi")
+    holders = keys.join(F.broadcast(candidates), "source_file", "inner").select("_key", "_ord")
+    contested = holders.withColumn("_c", F.count("*").over(Window.partitionBy("_key"))).where(F.col("_c") > 1)
     conflict = _resolve_conflicts(contested).withColumn("_conflict", F.lit(1))
     status = status.join(conflict, "_ord", "left").withColumn(
         "accepted", F.col("_candidate") & F.col("_conflict").isNull()
     )
 
     # known_key also names files an earlier accepted file blocks; only rejected files can have it.
-    accepted_keys = holders.join(status.where("accepted").select("_ord"), "_ord", "left_semi").select(
+    accepted_keys = holders.join(F.broadcast(status.where("accepted").select("_ord")), "_ord", "left_semi").select(
         "_key", F.col("_ord").alias("_acc_ord")
     )
     rejected_files = status.where(~F.col("accepted")).select("source_file", "_ord")
-    rejected_keys = keys.join(rejected_files, "source_file", "inner")
+    rejected_keys = keys.join(F.broadcast(rejected_files), "source_file", "inner")
     earlier = (
         rejected_keys.join(accepted_keys, "_key")
         .where(F.col("_acc_ord") < F.col("_ord"))
@@ -425,7 +425,7 @@ def unify_spellings(
 def accepted_rows(lines: DataFrame, decided: DataFrame) -> DataFrame:
     """Typed lines of the accepted files."""
     ok = decided.where("accepted").select("source_file")
-    kept = lines.join(ok, "source_file", "left_semi")
+    kept = lines.join(F.broadcast(ok), "source_file", "left_semi")
     return typed_lines(kept)
 
 

@@ -73,7 +73,7 @@ def _append(store: EncounterStore, files: DataFrame, lines: DataFrame, onto: Com
     """Decides on `files` and commits the lines of those that pass after the rows of `onto`, by default the table."""
     # Lines of one delivery lie together, so the range of file names lets the scan skip most of the others.
     span = files.agg(F.min("source_file"), F.max("source_file")).first()
-    sent = lines.where(F.col("source_file").between(*span)).join(files.select("source_file"), "source_file", "left_semi")
+    sent = lines.where(F.col("source_file").between(*span)).join(F.broadcast(files.select("source_file")), "source_file", "left_semi")
     decided = decide_files(files, sent, store.table(onto)).cache()
     load_id = store.new_id()
     rows, dictionary = unify_spellings(accepted_rows(sent, decided), stored_dictionary(store))
