@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstat.functions.exprs import admit_year, exact_ratio, month_key, rating_hundredths
 from wardstat.schema import ENCOUNTER_SCHEMA
 from wardstat.streaming.snapshots import publish, read_latest
+from wardstat.streaming.state import start_with_state_on_disk
 
 MONTHLY_SCHEMA = T.StructType(
     [T.StructField("month", T.StringType()), T.StructField("monthly_patient_admissions", T.LongType())]
@@ -85,7 +86,7 @@ def _start(agg: DataFrame, sink: str, checkpoint: str, name: str, available_now:
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_state_on_disk(agg.sparkSession, writer)
 
 
 def start_monthly_admissions(
