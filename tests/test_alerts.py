@@ -40,3 +40,17 @@ def test_alerts_for_any_order_and_with_restarts(spark, seed):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{run}/landing")
         await_all(start_followup_alerts(encounter_stream(spark, f"{run}/landing"), f"{run}/sink", f"{run}/checkpoint", LAST_DAY))
     assert sorted(tuple(x) for x in followup_alerts(spark, f"{run}/sink").collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("doctors", [("Dr. A", "Dr. B"), ("Dr. B", "Dr. A")])
+def test_two_discharges_on_one_day_give_the_same_alert_in_any_order(spark, doctors):
+    """Made-up rows of one patient that differ in the doctor arrive in two runs."""
+    run = tempfile.mkdtemp(prefix="alerts-")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ENCOUNTER_SCHEMA)
+    day, at = datetime.date(2024, 3, 1), ENCOUNTER_SCHEMA.names.index("doctor")
+    for doctor in doctors:
+        stay = row(1, day)
+        part = [(*stay[:at], doctor, *stay[at + 1 :]), row(None, LAST_DAY)]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        await_all(start_followup_alerts(encounter_stream(spark, f"{run}/landing"), f"{run}/sink", f"{run}/checkpoint", LAST_DAY))
+    assert [tuple(x) for x in followup_alerts(spark, f"{run}/sink").collect()] == [(1, "Flu", "Dr. B", day, day + datetime.timedelta(30))]

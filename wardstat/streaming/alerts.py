@@ -1,95 +1,73 @@
 """Alerts for discharged patients without a follow-up, raised while encounter events arrive as a stream.
 
-Each row of the stream tells of up to two events of a patient: a discharge and a follow-up. State is kept per
-patient, with a timer in event time: when the stream's clock has passed the due date and no follow-up is
-known, the alert is raised. The clock is the latest event day seen, up to the day the stream is to stop at, so
-a mistyped date far in the future doesn't move it.
-
-Rows may arrive in any order. The clock travels in records of its own, which may come late and be skipped;
-records of events have no time for the watermark to compare, so none of them is ever dropped. A follow-up that
-arrives after its patient's alert but took place in time withdraws the alert. So the result is the same for
-every order of arrival, and each micro-batch publishes its changes under its own number, which a restart
-writes again rather than twice.
+Each row of the stream tells of up to two events of a patient: a discharge and a follow-up. State holds one
+small row per patient with the latest discharge and the first follow-up. The clock is the latest event day seen,
+up to the day the stream is to stop at, so a mistyped date far in the future doesn't move it.
+
+Every micro-batch publishes the alerts that stand once its rows have arrived: those of all patients whose due
+date the clock has passed without a follow-up, also of patients the batch doesn't name. Rows may arrive in any order; none
+is dropped as late, and a follow-up that took place in time but arrives after its patient's alert withdraws it. A
+restart writes the same batch again rather than twice.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardstat.schema import FOLLOWUP_DAYS
-from wardstat.streaming.snapshots import publish, published
+from wardstat.streaming.snapshots import publish, read_latest, snapshot_path
+from wardstat.streaming.state import start_with_state_on_disk
 
-DAY_MS = 86_400_000
-EPOCH = datetime.date(1970, 1, 1)
-STATE = "discharged int, diagnosis string, doctor string, followed int, raised boolean"
-CHANGES = "patient_id long, diagnosis string, doctor string, discharge_date date, due_date date, standing boolean"
+ALERTS = "patient_id long, diagnosis string, doctor string, discharge_date date, due_date date"
 
 
 def patient_events(stream: DataFrame, last_day: datetime.date) -> DataFrame:
-    """For each row, a record of its events without a time, and one without events that moves the clock.
+    """Per patient the latest discharge, the first follow-up and the latest event day up to `last_day`.
 
-    A row without a patient moves the clock only.
+    Rows without a patient form a group of their own, which moves the clock only.
     """
-    latest = F.greatest(*[F.when(F.col(c) <= F.lit(last_day), F.unix_date(c)) for c in ("discharge_date", "followup_date")])
-    columns = ["patient_id", "diagnosis", "doctor", F.unix_date("discharge_date").alias("discharged"), F.unix_date("followup_date").alias("followed")]
-    records = stream.select(*columns, F.explode(F.array(F.lit(None).cast("int"), latest)).alias("day"))
-    clock = F.timestamp_seconds(F.col("day").cast("long") * 86_400).alias("clock")
-    told = [F.when(F.col("day").isNull(), F.col(c)).alias(c) for c in ("diagnosis", "doctor", "discharged", "followed")]
-    return records.select("patient_id", *told, clock).withWatermark("clock", "0 seconds")
-
-
-def follow_patient(days: int):
-    """The state function: what changes about a patient's alert when records arrive or its timer is up."""
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        discharged, diagnosis, doctor, followed, raised = state.get if state.exists else (None, None, None, None, False)
-        if not state.hasTimedOut:
-            for batch in batches:
-                for row in batch[batch["discharged"].notna() | batch["followed"].notna()].itertuples():
-                    if pd.notna(row.discharged) and (discharged is None or row.discharged > discharged):
-                        discharged, diagnosis, doctor = int(row.discharged), row.diagnosis, row.doctor
-                    if pd.notna(row.followed) and (followed is None or row.followed < followed):
-                        followed = int(row.followed)
-        if discharged is None and followed is None or key[0] is None or pd.isna(key[0]):
-            return
-        due = None if discharged is None else discharged + days
-        waits = due is not None and (followed is None or followed > due)
-        overdue = waits and state.getCurrentWatermarkMs() > due * DAY_MS
-        if waits and not overdue:
-            state.setTimeoutTimestamp((due + 1) * DAY_MS - 1)
-        state.update((discharged, diagnosis, doctor, followed, overdue))
-        if overdue != raised:
-            dates = [None if x is None else EPOCH + datetime.timedelta(x) for x in (discharged, due)]
-            yield pd.DataFrame({"patient_id": [key[0]], "diagnosis": [diagnosis], "doctor": [doctor], "discharge_date": [dates[0]], "due_date": [dates[1]], "standing": [overdue]})
-
-    return run
+    seen = F.greatest(*[F.when(F.col(c) <= F.lit(last_day), F.col(c)) for c in ("discharge_date", "followup_date")])
+    discharge = F.when(F.col("discharge_date").isNotNull(), F.struct("discharge_date", "diagnosis", "doctor"))
+    return stream.groupBy("patient_id").agg(
+        F.max(discharge).alias("discharge"), F.min("followup_date").alias("followed"), F.max(seen).alias("seen")
+    )
+
+
+def overdue(patients: DataFrame, days: int) -> DataFrame:
+    """The alerts for all `patients` whose due date is before the latest day seen of any of them."""
+    clock = patients.agg(F.max("seen")).first()[0]
+    due = F.date_add("discharge.discharge_date", days)
+    waits = F.col("followed").isNull() | (F.col("followed") > F.col("due_date"))
+    return (
+        patients.where("patient_id is not null")
+        .select("patient_id", "discharge.diagnosis", "discharge.doctor", "discharge.discharge_date", due.alias("due_date"), "followed")
+        .where((F.col("due_date") < F.lit(clock)) & waits)
+        .drop("followed")
+    )
 
 
 def start_followup_alerts(stream: DataFrame, sink: str, checkpoint: str, last_day: datetime.date, days: int = FOLLOWUP_DAYS, available_now: bool = True) -> StreamingQuery:
     """Raises an alert for each patient of the encounter `stream` who had no follow-up within `days` days.
 
     A patient discharged more than once counts by the latest discharge. A follow-up before the discharge
-    counts as done. State holds one small row per patient.
+    counts as done.
     """
-    changes = patient_events(stream, last_day).groupBy("patient_id").applyInPandasWithState(
-        follow_patient(days), CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda df, batch_id: publish(df, sink, batch_id)).queryName("followup_alerts")
+
+    def raise_alerts(patients: DataFrame, batch_id: int) -> None:
+        publish(patients, f"{sink}/patients", batch_id)
+        stored = patients.sparkSession.read.schema(patients.schema).parquet(snapshot_path(f"{sink}/patients", batch_id))
+        publish(overdue(stored, days), sink, batch_id)
+
+    writer = patient_events(stream, last_day).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(raise_alerts).queryName("followup_alerts")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_with_state_on_disk(stream.sparkSession, writer)
 
 
 def followup_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """The alerts that stand: the last change published for each patient, unless it withdrew the alert."""
-    columns = ["patient_id", "diagnosis", "doctor", "discharge_date", "due_date"]
-    changes = published(spark, sink, CHANGES)
-    last = changes.groupBy("patient_id").agg(F.max_by(F.struct(*columns[1:], "standing"), "batch_id").alias("last"))
-    return last.where("last.standing").select("patient_id", *[f"last.{c}" for c in columns[1:]])
+    """The alerts that stand after the last batch."""
+    return read_latest(spark, sink, ALERTS)

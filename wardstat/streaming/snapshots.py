@@ -40,15 +40,6 @@ def latest_snapshot(spark: SparkSession, sink: str) -> str | None:
     return done[-1] if done else None
 
 
-def published(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The rows of all committed snapshots, for sinks whose batches publish changes, with `batch_id`."""
-    schema = f"{schema}, batch_id long"
-    done = committed_snapshots(spark, sink)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", sink).parquet(*done)
-
-
 def read_latest(spark: SparkSession, sink: str, schema) -> DataFrame:
     path = latest_snapshot(spark, sink)
     if path is None:
