@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wardstat.plans.loading import load_encounter_files
+from wardstat.plans.ingest import typed_lines
+from wardstat.plans.loading import load_encounter_files, newest_rows
 from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import EncounterStore
 
@@ -30,3 +31,18 @@ def test_full_reload_broadcasts_no_keys(spark):
             spark.conf.unset(name)
     assert table.count() == 2 * n
     assert [(r.source_file, r.reasons) for r in store.quarantined().collect()] == [("f2", ["known_key"])]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_shuffles_lines_once(spark):
+    """Made-up lines: patient 1 has a newer row, patient 2 differing rows in its only file."""
+    lines = [("1", "Flu", 1), ("1", "Cold", 2), ("2", "Flu", 1), ("2", "Cold", 1)]
+    sent = spark.createDataFrame(lines, "patient_id string, diagnosis string, source int")
+    sent = sent.withColumns({c: F.lit(None).cast("string") for c in ENCOUNTER_COLUMNS if c not in sent.columns})
+    newest = newest_rows(typed_lines(sent, F.col("source")))
+    assert _plan(newest).count("Exchange") == 1
+    got = {r.patient_id: (r.row and r.row.diagnosis, r.torn) for r in newest.collect()}
+    assert got == {1: ("Cold", []), 2: (None, [1])}

@@ -144,6 +144,19 @@ def withdraw_delivered_files(
     return store.table()
 
 
+def newest_rows(sound: DataFrame) -> DataFrame:
+    """Per patient the row of the latest file, and in `torn` the files that give the patient differing rows.
+
+    Files in `torn` don't count for the row, which is null if no other file names the patient. Lines are shuffled once, by patient.
+    """
+    row = F.struct(*ENCOUNTER_COLUMNS)
+    per_file = sound.repartition("patient_id").groupBy("patient_id", "source").agg(F.min(row).alias("row"), F.max(row).alias("other"))
+    agree = F.col("row").eqNullSafe(F.col("other"))
+    return per_file.groupBy("patient_id").agg(
+        F.max_by("row", F.when(agree, F.col("source"))).alias("row"), F.collect_list(F.when(~agree, F.col("source"))).alias("torn")
+    )
+
+
 def merge_corrected_encounters(store: EncounterStore, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Merges delivered lines into the table: per patient the line of the latest file replaces the stored row.
 
@@ -152,22 +165,25 @@ def merge_corrected_encounters(store: EncounterStore, files: DataFrame, lines: D
     stored table is replaced in one commit; merging the same files again changes nothing.
     """
     files = not_withdrawn(store, files)
-    sent = lines.join(files.select("source_file", "received_at"), "source_file")
+    sent = lines.join(F.broadcast(files.select("source_file", "received_at")), "source_file")
     source = F.struct("received_at", "source_file").alias("source")
     parsed_dir = new_run_dir(store.spark, "parsed-lines")
     typed_lines(sent, source, line_faults().alias("reasons"), F.struct(*sent.columns).alias("line")).write.parquet(parsed_dir)
     parsed = store.spark.read.parquet(parsed_dir)
 
-    row = F.struct(*ENCOUNTER_COLUMNS)
     sound = parsed.where(F.size("reasons") == 0)
-    per_file = sound.groupBy("patient_id", "source").agg(F.min(row).alias("row"), F.max(row).alias("other"))
-    agree = F.col("row").eqNullSafe(F.col("other"))
-    newest = per_file.where(agree).groupBy("patient_id").agg(F.max_by("row", "source").alias("row"))
-
-    torn = per_file.where(~agree).select("patient_id", "source", F.lit(True).alias("torn"))
-    faults = F.when(F.col("torn") & (F.size("reasons") == 0), F.array(F.lit("differing_rows"))).otherwise(F.col("reasons"))
-    left_out = parsed.join(torn, ["patient_id", "source"], "left").select("line.*", faults.alias("reasons")).where(F.size("reasons") > 0)
+    merged_dir = new_run_dir(store.spark, "merged-lines")
+    newest_rows(sound).write.parquet(merged_dir)
+    merged = store.spark.read.parquet(merged_dir)
+    newest = merged.where("row is not null").select("patient_id", "row")
+
+    # Few patients have differing rows: once their number is known, Spark finds their lines without a shuffle of all lines.
+    torn = merged.select("patient_id", F.explode("torn").alias("source")).cache()
+    torn.count()
+    differing = sound.join(torn, ["patient_id", "source"], "left_semi").withColumn("reasons", F.array(F.lit("differing_rows")))
+    left_out = parsed.where(F.size("reasons") > 0).unionByName(differing).select("line.*", "reasons")
     left_out.write.parquet(store.folder("left_out", store.new_id()))
+    torn.unpersist()
 
     both = store.table().alias("old").join(newest.alias("new"), "patient_id", "full_outer")
     value = [F.when(F.col("new.row").isNotNull(), F.col(f"new.row.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ENCOUNTER_COLUMNS[1:]]
