@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wardstat.plans.ingest import typed_lines
+from wardstat.plans.ingest import typed_lines, unify_spellings
 from wardstat.plans.loading import load_encounter_files, newest_rows
 from wardstat.schema import ENCOUNTER_COLUMNS
 from wardstat.sources.store import EncounterStore
@@ -37,6 +37,22 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_small_dictionary_is_broadcast(spark):
+    """Made-up rows with two spellings per column: rows of one value are not gathered in one task."""
+    folder = tempfile.mkdtemp(prefix="spellings-")
+    text = F.when(F.col("id") % 2 == 0, "Flu").otherwise("FLU")
+    rows = spark.range(100_000).select("id", *[text.alias(c) for c in ("diagnosis", "bed_occupancy", "test", "doctor")])
+    rows.write.parquet(f"{folder}/rows")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        unified, dictionary = unify_spellings(spark.read.parquet(f"{folder}/rows"))
+        assert "SortMergeJoin" not in _plan(unified)
+        assert [tuple(r) for r in unified.select("diagnosis", "doctor").distinct().collect()] == [("FLU", "FLU")]
+        dictionary.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_merge_shuffles_lines_once(spark):
     """Made-up lines: patient 1 has a newer row, patient 2 differing rows in its only file."""
     lines = [("1", "Flu", 1), ("1", "Cold", 2), ("2", "Flu", 1), ("2", "Cold", 1)]

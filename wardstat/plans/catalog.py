@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstat.functions.exprs import admit_year
-from wardstat.operators.spellings import apply_spellings, canonical_spellings
+from wardstat.operators.spellings import canonical_spellings
+from wardstat.plans.ingest import unify_spellings
 from wardstat.plans import reports
 from wardstat.schema import ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA, TEXT_COLUMNS
 from wardstat.sources.store import EncounterStore
@@ -58,8 +59,8 @@ def normalize_encounter_spellings(store: EncounterStore) -> DataFrame:
     the old table or the complete new one.
     """
     enc = store.table()
-    dictionary = canonical_spellings(enc).select("column_name", "folded", "spelling").cache()
-    store.rewrite(apply_spellings(enc, dictionary), dictionary)
+    rows, dictionary = unify_spellings(enc)
+    store.rewrite(rows, dictionary)
     dictionary.unpersist()
     return store.table()
 

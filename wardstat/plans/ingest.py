@@ -419,6 +419,7 @@ def unify_spellings(
         ref = reference.select("column_name", "folded", "spelling")
         merged = ref.unionByName(found.join(ref, ["column_name", "folded"], "left_anti"))
     merged = merged.cache()
+    merged.count()  # once its size is known, Spark broadcasts a small dictionary instead of shuffling the rows by each column
     return apply_spellings(rows, merged, columns), merged
 
 
