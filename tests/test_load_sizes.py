@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from wardstat.plans import ingest
 from wardstat.plans.ingest import typed_lines, unify_spellings
 from wardstat.plans.loading import load_encounter_files, newest_rows
 from wardstat.schema import ENCOUNTER_COLUMNS
@@ -62,3 +63,11 @@ def test_merge_shuffles_lines_once(spark):
     assert _plan(newest).count("Exchange") == 1
     got = {r.patient_id: (r.row and r.row.diagnosis, r.torn) for r in newest.collect()}
     assert got == {1: ("Cold", []), 2: (None, [1])}
+
+def test_stored_keys_are_not_broadcast(spark):
+    folder = tempfile.mkdtemp(prefix="stored-keys-")
+    spark.range(1000).select(F.col("id").alias("patient_id")).write.parquet(f"{folder}/stored")
+    keys = spark.createDataFrame([("a", 5), ("b", 2000)], "source_file string, _key long")
+    holding = ingest._holding_stored_keys(keys, spark.read.parquet(f"{folder}/stored"))
+    assert "Broadcast" not in _plan(holding)
+    assert [r.source_file for r in holding.collect()] == ["a"]

@@ -297,9 +297,14 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     span = keys.agg(F.min("_key"), F.max("_key")).first()
     status = ordered.join(header_status(files), "source_file").join(per_file, "source_file", "left")
     if stored is not None:
+def _holding_stored_keys(keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Files with a key of `stored`. Both sides are merged, since a broadcast gathers all stored keys in the driver."""
+    stored_keys = stored.select(F.col("patient_id").alias("_key"))
+    return keys.join(stored_keys.hint("merge"), "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
+
+
         # The range of the delivered keys reaches the scan, which skips the row groups outside it.
-        stored_keys = stored.where(F.col("patient_id").between(*span)).select(F.col("patient_id").alias("_key"))
-        hit = keys.join(stored_keys, "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
+        hit = _holding_stored_keys(keys, stored.where(F.col("patient_id").between(*span)))
         status = status.join(hit, "source_file", "left")
     else:
         status = status.withColumn("_stored", F.lit(None).cast("int"))
