@@ -1,8 +1,7 @@
 """Finding stays that are stored twice under different patient keys with slightly different values.
 
-No key links the two rows, and no single column can be relied on. Rows meet if they agree on three of the six
-columns that tell stays apart best; the chosen threes are such that two rows which differ in any two columns still
-meet. How much it says that two rows agree on a column is learned from the table: agreeing on a bed type says
+No key links the two rows, and no single column can be relied on. The ten values are split into three groups, and
+rows meet if they agree on a whole group: two rows that differ in any two columns still agree on one of the three. How much it says that two rows agree on a column is learned from the table: agreeing on a bed type says
 little, agreeing on the bill says much.
 """
 
@@ -17,11 +16,26 @@ from wardstat.schema import ENCOUNTER_COLUMNS, TEXT_COLUMNS
 from wardstat.sources.tables import new_run_dir
 
 VALUES = ENCOUNTER_COLUMNS[1:]
-#: Columns that tell stays apart best, in pairs. Each pair meets with each column of the next one.
-PAIRS = [("admit_date", "discharge_date"), ("billing_amount", "health_insurance_amount"), ("followup_date", "doctor")]
-BLOCKS = [(*pair, c) for pair, following in zip(PAIRS, PAIRS[1:] + PAIRS[:1]) for c in following]
-#: Blocks of more rows are split again by each of the other telling columns.
-LARGE = 100
+#: Columns that tell stays apart best. Rows that are empty in all of them aren't compared.
+TELLING = ["admit_date", "discharge_date", "billing_amount", "health_insurance_amount", "followup_date", "doctor"]
+#: Each group of columns on which rows meet, with the groups that split its large blocks: three that share no column
+#: again, so that rows which differ in two columns still meet.
+BLOCKS = [
+    (
+        ("billing_amount", "admit_date", "bed_occupancy"),
+        [("health_insurance_amount", "diagnosis"), ("discharge_date", "feedback", "test"), ("followup_date", "doctor")],
+    ),
+    (
+        ("health_insurance_amount", "discharge_date", "diagnosis"),
+        [("billing_amount", "bed_occupancy"), ("admit_date", "feedback", "test"), ("followup_date", "doctor")],
+    ),
+    (
+        ("followup_date", "doctor", "feedback", "test"),
+        [("billing_amount", "bed_occupancy"), ("admit_date", "diagnosis"), ("health_insurance_amount", "discharge_date")],
+    ),
+]
+#: Blocks of more rows are split again.
+LARGE = 30
 #: How many of the ten values two entries of one stay may differ in.
 MOST_CHANGES = 2
 
@@ -30,24 +44,34 @@ def _same(c: str) -> Column:
     return F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
 
 
-def candidate_pairs(rows: DataFrame) -> DataFrame:
-    """(greater, lesser, agree, told): pairs of rows that share a block, the columns that they agree on, and those of
-    them that hold a value, as bits. Rows that are empty in all columns of a block don't meet there."""
-    telling = [c for pair in PAIRS for c in pair]
-    keys = [
-        F.when(F.coalesce(*block).isNotNull(), F.struct(F.lit(i).alias("block"), F.xxhash64(F.lit(i), *[F.coalesce(c, F.lit("")) for c in block]).alias("key")))
-        for i, block in enumerate([[F.col(c).cast("string") for c in block] for block in BLOCKS])
-    ]
-    placed = rows.select("*", F.explode(F.array_compact(F.array(*keys))).alias("k")).select("*", "k.block", "k.key").drop("k")
-    sizes = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    placed = placed.join(sizes, "key")
-    others = F.array(*[F.array(*[F.xxhash64("key", F.lit(c), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in telling if c not in block]) for block in BLOCKS])
-    finer = F.explode(F.when(F.col("n") > LARGE, others[F.col("block")]).otherwise(F.array("key")))
-    met = placed.select("patient_id", *VALUES, finer.alias("key"))
+def _hash(*values: Column | str) -> Column:
+    """One number for the values, in which nulls count like any other value."""
+    return F.xxhash64(*[x for v in values for x in (v, F.isnull(v))])
+
+
+def _pairs_within(met: DataFrame) -> DataFrame:
     agree = sum((F.when(_same(c), 1 << i).otherwise(0) for i, c in enumerate(VALUES)), F.lit(0))
     filled = sum((F.when(F.col(f"a.{c}").isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(VALUES)), F.lit(0))
     pairs = met.alias("a").join(met.alias("b"), "key").where("a.patient_id > b.patient_id")
-    return pairs.select(F.col("a.patient_id").alias("greater"), F.col("b.patient_id").alias("lesser"), agree.alias("agree"), agree.bitwiseAND(filled).alias("told")).distinct()
+    return pairs.select(F.col("a.patient_id").alias("greater"), F.col("b.patient_id").alias("lesser"), agree.alias("agree"), agree.bitwiseAND(filled).alias("told"))
+
+
+def candidate_pairs(rows: DataFrame) -> DataFrame:
+    """(greater, lesser, agree, told): pairs of rows that share a block, the columns that they agree on, and those of
+    them that hold a value, as bits.
+
+    Rows are shuffled once by block, and pairs are formed where they then lie; only those of large blocks move again.
+    """
+    # The lowest two bits of a key name its block.
+    keys = [_hash(*block).bitwiseAND(~3).bitwiseOR(i) for i, (block, _) in enumerate(BLOCKS)]
+    told = rows.where(F.coalesce(*[F.col(c).cast("string") for c in TELLING]).isNotNull())
+    placed = told.select("patient_id", *VALUES, F.explode(F.array(*keys)).alias("key"))
+    sizes = placed.groupBy("key").agg(F.count("*").alias("n"))
+    small = placed.join(sizes.where(F.col("n").between(2, LARGE)).select("key"), "key")
+    large = placed.join(sizes.where(F.col("n") > LARGE).select("key"), "key")
+    finer = F.array(*[F.array(*[_hash("key", *group) for group in groups]) for _, groups in BLOCKS])[F.col("key").bitwiseAND(3).cast("int")]
+    split = large.select("patient_id", *VALUES, F.explode(finer).alias("key"))
+    return _pairs_within(small).unionByName(_pairs_within(split)).distinct()
 
 
 def agreement_weights(rows: DataFrame) -> list[float]:
