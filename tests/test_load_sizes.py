@@ -71,3 +71,16 @@ def test_stored_keys_are_not_broadcast(spark):
     holding = ingest._holding_stored_keys(keys, spark.read.parquet(f"{folder}/stored"))
     assert "Broadcast" not in _plan(holding)
     assert [r.source_file for r in holding.collect()] == ["a"]
+
+
+def test_keys_are_dealt_out_by_number(spark, monkeypatch):
+    """Made-up lines: key 7 comes twice in each file."""
+    monkeypatch.setattr(ingest, "KEYS_PER_TASK", 10)
+    lines = spark.createDataFrame([(f, str(k)) for f in "ab" for k in [*range(19 * (f == "a")), 7] + [7] * (f == "b")], "source_file string, patient_id string")
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in ENCOUNTER_COLUMNS if c not in lines.columns})
+    tasks = ingest._key_tasks(lines)
+    pairs = ingest._file_keys(ingest.line_flags(lines), tasks)
+    assert pairs.rdd.getNumPartitions() == tasks == 3
+    stored = spark.createDataFrame([(3,)], "patient_id long")
+    found = ingest.key_violations(lines, stored).collect()
+    assert sorted(tuple(r) for r in found) == [(3, "stored", 1, 1), (7, "repeated", 4, 2)]

@@ -20,6 +20,8 @@ share (see `decide_files`) instead of walking the files one by one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,8 @@ from wardstat.schema import DATE_LAYOUTS, ENCOUNTER_COLUMNS, TEXT_COLUMNS
 from wardstat.sources.tables import new_run_dir, shared_dir
 
 FIELDS = ENCOUNTER_COLUMNS
+# Lines whose keys one task counts at a time.
+KEYS_PER_TASK = 250_000
 DATE_FIELDS = ["admit_date", "discharge_date", "followup_date"]
 # Layouts a file may write its dates in, as (pattern, date format).
 FILE_LAYOUTS = {"iso": DATE_LAYOUTS[0], "month_first": DATE_LAYOUTS[1], "day_first": (DATE_LAYOUTS[1][0], "d/M/yyyy")}
@@ -159,15 +163,24 @@ def flag(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)) == 1
 
 
-def _file_keys(flagged: DataFrame) -> DataFrame:
-    """Distinct (file, key) pairs with the number of lines each holds; one shuffle on both."""
-    return flagged.where(F.col("_key").isNotNull()).groupBy("source_file", "_key").agg(F.count("*").alias("_n"))
+def _key_tasks(lines: DataFrame) -> int:
+    """How many tasks to deal the keys of `lines` to. Keys pack so tightly that tasks cut by bytes would hold millions each."""
+    return max(1, math.ceil(lines.count() / KEYS_PER_TASK))
+
+
+def _file_keys(flagged: DataFrame, tasks: int) -> DataFrame:
+    """Distinct (file, key) pairs with the number of lines each holds; one shuffle on both.
+
+    Few lines of a file share a key, so they are dealt out before they are counted, not after.
+    """
+    keyed = flagged.where(F.col("_key").isNotNull()).select("source_file", "_key")
+    return keyed.repartition(tasks, "source_file", "_key").groupBy("source_file", "_key").agg(F.count("*").alias("_n"))
 
 
 def line_problems(lines: DataFrame, encounters: DataFrame) -> DataFrame:
     """Every line breaking a type, length or key rule, with all its problem codes."""
     flagged = line_flags(lines)
-    pairs = _file_keys(flagged)
+    pairs = _file_keys(flagged, _key_tasks(lines))
     stored = encounters.select(F.col("patient_id").alias("_key")).distinct()
     keyed = pairs.join(stored.withColumn("_stored", F.lit(True)), "_key", "left").select(
         "source_file", "_key", (F.col("_n") > 1).alias("_repeated"), F.coalesce("_stored", F.lit(False)).alias("_stored")
@@ -188,9 +201,9 @@ def line_problems(lines: DataFrame, encounters: DataFrame) -> DataFrame:
 
 def key_violations(lines: DataFrame, encounters: DataFrame) -> DataFrame:
     """Keys that block a load: repeated across all lines, already stored, or blank."""
-    flagged = line_flags(lines)
-    pairs = _file_keys(flagged)
-    per_key = pairs.groupBy("_key").agg(F.sum("_n").alias("lines"), F.count("*").alias("files"))
+    flagged, tasks = line_flags(lines), _key_tasks(lines)
+    pairs = _file_keys(flagged, tasks).select("_key", "_n")
+    per_key = pairs.repartition(tasks, "_key").groupBy("_key").agg(F.sum("_n").alias("lines"), F.count("*").alias("files"))
     repeated = per_key.where(F.col("lines") >= 2).select(
         F.col("_key").alias("patient_id"), F.lit("repeated").alias("kind"), "lines", "files"
     )
@@ -287,6 +300,12 @@ def file_figures(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Accept or reject every delivered file, with all reasons that apply.
 
+def _holding_stored_keys(keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Files with a key of `stored`. Both sides are merged, since a broadcast gathers all stored keys in the driver."""
+    stored_keys = stored.select(F.col("patient_id").alias("_key"))
+    return keys.join(stored_keys.hint("merge"), "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
+
+
     `stored` is the existing encounter table (None for a full reload). Returns one row per file:
     source_file, received_at, _ord, lines, reasons (sorted codes) and accepted.
     """
@@ -297,12 +316,6 @@ def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -
     span = keys.agg(F.min("_key"), F.max("_key")).first()
     status = ordered.join(header_status(files), "source_file").join(per_file, "source_file", "left")
     if stored is not None:
-def _holding_stored_keys(keys: DataFrame, stored: DataFrame) -> DataFrame:
-    """Files with a key of `stored`. Both sides are merged, since a broadcast gathers all stored keys in the driver."""
-    stored_keys = stored.select(F.col("patient_id").alias("_key"))
-    return keys.join(stored_keys.hint("merge"), "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
-
-
         # The range of the delivered keys reaches the scan, which skips the row groups outside it.
         hit = _holding_stored_keys(keys, stored.where(F.col("patient_id").between(*span)))
         status = status.join(hit, "source_file", "left")
