@@ -84,3 +84,17 @@ def test_keys_are_dealt_out_by_number(spark, monkeypatch):
     stored = spark.createDataFrame([(3,)], "patient_id long")
     found = ingest.key_violations(lines, stored).collect()
     assert sorted(tuple(r) for r in found) == [(3, "stored", 1, 1), (7, "repeated", 4, 2)]
+
+
+def test_shared_keys_are_found_once(spark):
+    """However many steps settle which files win, the keys that files share are worked out a single time."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def seen(key):
+        worked_out.add(1)
+        return key
+
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3)], "_key long, _ord int").repartition(2)
+    losing = ingest._resolve_conflicts(rows.select(F.udf(seen, "long")("_key").alias("_key"), "_ord"))
+    assert [r._ord for r in losing.collect()] == [2]
+    assert worked_out.value == 4

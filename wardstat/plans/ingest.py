@@ -257,7 +257,10 @@ def _resolve_conflicts(contested: DataFrame) -> DataFrame:
     spark = contested.sparkSession
     run = new_run_dir(spark, "file-conflicts")
     by_key = Window.partitionBy("_key")
-    undecided, rounds = _one_key_per_holders(contested).select("_key", "_ord"), []
+    # Finding shared keys takes a shuffle of all keys, and the steps below read them many times: they are few, so they are stored.
+    contested.select("_key", "_ord").write.parquet(f"{run}/shared")
+    _one_key_per_holders(spark.read.parquet(f"{run}/shared")).select("_key", "_ord").write.parquet(f"{run}/deciding")
+    undecided, rounds = spark.read.parquet(f"{run}/deciding"), []
     while not rounds or not undecided.isEmpty():
         first = undecided.withColumn("_first", F.min("_ord").over(by_key))
         wins = first.groupBy("_ord").agg(F.every(F.col("_first") == F.col("_ord")).alias("_wins"))
@@ -297,15 +300,15 @@ def file_figures(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_file, keys, pairs
 
 
-def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Accept or reject every delivered file, with all reasons that apply.
-
 def _holding_stored_keys(keys: DataFrame, stored: DataFrame) -> DataFrame:
     """Files with a key of `stored`. Both sides are merged, since a broadcast gathers all stored keys in the driver."""
     stored_keys = stored.select(F.col("patient_id").alias("_key"))
     return keys.join(stored_keys.hint("merge"), "_key", "left_semi").groupBy("source_file").agg(F.lit(1).alias("_stored"))
 
 
+def decide_files(files: DataFrame, lines: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Accept or reject every delivered file, with all reasons that apply.
+
     `stored` is the existing encounter table (None for a full reload). Returns one row per file:
     source_file, received_at, _ord, lines, reasons (sorted codes) and accepted.
     """
