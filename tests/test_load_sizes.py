@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from wardstat.plans import ingest
+from wardstat.plans import ingest, misspellings
 from wardstat.plans.ingest import typed_lines, unify_spellings
 from wardstat.plans.loading import load_encounter_files, newest_rows
 from wardstat.schema import ENCOUNTER_COLUMNS
@@ -98,3 +98,13 @@ def test_shared_keys_are_found_once(spark):
     losing = ingest._resolve_conflicts(rows.select(F.udf(seen, "long")("_key").alias("_key"), "_ord"))
     assert [r._ord for r in losing.collect()] == [2]
     assert worked_out.value == 4
+
+
+def test_shortened_spellings_are_not_broadcast(spark):
+    """Made-up lines with one misspelt diagnosis."""
+    folder = tempfile.mkdtemp(prefix="misspellings-")
+    lines = spark.createDataFrame([("Asthma",), ("Asthma",), ("Astma",), ("Flu",)], "diagnosis string")
+    lines.withColumns({c: F.lit(None).cast("string") for c in ("bed_occupancy", "test", "doctor")}).write.parquet(f"{folder}/lines")
+    hints = misspellings.suggest_spelling_corrections(spark.read.parquet(f"{folder}/lines"))
+    assert "Broadcast" not in _plan(hints)
+    assert [tuple(r) for r in hints.collect()] == [("diagnosis", "astma", "asthma", 1, 1, 2)]

@@ -29,11 +29,12 @@ def suggest_spelling_corrections(lines: DataFrame, max_distance: int = MAX_DISTA
 
     Values are lower-cased. `likely_meant` is the one on more lines; on equal counts, the later in code point
     order. Lines are counted per value first, so the work grows with the number of spellings, not of lines.
+    The shortened texts are merged, since a broadcast gathers all of them, some hundreds per spelling, in the driver.
     """
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(~is_blank(c), F.lower(c)).alias("value")) for c in TEXT_COLUMNS]))
     values = lines.select(cells.alias("cell")).select("cell.*").where("value is not null").groupBy("column_name", "value").agg(F.count("*").alias("lines"))
     near = values.select("column_name", F.struct("lines", "value").alias("spelling"), F.explode(shortened(F.col("value"), max_distance)).alias("short"))
-    pairs = near.alias("a").join(near.alias("b"), ["column_name", "short"]).where("a.spelling < b.spelling")
+    pairs = near.alias("a").join(near.alias("b").hint("merge"), ["column_name", "short"]).where("a.spelling < b.spelling")
     pairs = pairs.select("column_name", F.col("a.spelling").alias("rare"), F.col("b.spelling").alias("common")).distinct()
     distance = F.levenshtein("rare.value", "common.value", max_distance)
     return pairs.withColumn("distance", distance).where("distance >= 0").select(
